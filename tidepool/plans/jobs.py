@@ -14,10 +14,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import flatten, metrics
+from tidepool.operators import features, flatten, metrics
 from tidepool.session import checkpoint_root
 from tidepool.sources.lake import Lake
-from tidepool.sources.tables import (LAKE_GOLD, METRICS_SCHEMA, read_accounts,
+from tidepool.sources.tables import (LAKE_FEATURES, LAKE_GOLD, METRICS_SCHEMA, read_accounts,
                                      read_bronze_events)
 
 
@@ -132,3 +132,52 @@ def as_of_date(value: date | str | None) -> date | None:
 def current_date_literal(as_of: date | None):
     """``as_of`` as a date literal, or the session's current date."""
     return F.lit(as_of) if as_of is not None else F.current_date()
+
+
+# -- features --------------------------------------------------------------
+
+def raw_features_frame(spark: SparkSession, data_dir: str,
+                       as_of: date | str | None = None) -> DataFrame:
+    """Raw per-user features of the lake copy's gold rows (nothing written)."""
+    return features.raw_user_features(gold_frame(spark, data_dir), as_of_date(as_of))
+
+
+def feature_table_frame(spark: SparkSession, data_dir: str,
+                        as_of: date | str | None = None) -> DataFrame:
+    """The 44-column feature table as a plan (nothing written), by user_id."""
+    return features.user_feature_table(gold_frame(spark, data_dir), as_of_date(as_of))
+
+
+def _feature_group_job(group: str):
+    def job(spark: SparkSession, data_dir: str, as_of: date | str | None = None) -> DataFrame:
+        return features.feature_group(raw_features_frame(spark, data_dir, as_of), group)
+
+    job.__name__ = f"features_{group}"
+    job.__doc__ = (f"Per-user ``{group}`` features of the lake copy: "
+                   + ", ".join(features.FEATURE_GROUPS[group]) + ".")
+    return job
+
+
+features_engagement = _feature_group_job("engagement")
+features_event_mix = _feature_group_job("event_mix")
+features_sessions = _feature_group_job("sessions")
+features_monetary = _feature_group_job("monetary")
+features_device_diversity = _feature_group_job("device_diversity")
+features_recency = _feature_group_job("recency")
+features_account = _feature_group_job("account")
+features_frequency = _feature_group_job("frequency")
+features_modal = _feature_group_job("modal")
+
+
+def features_one_hot(spark: SparkSession, data_dir: str,
+                     as_of: date | str | None = None) -> DataFrame:
+    """Per-user 0/1 flags of the modal tier, country, variant, device and source."""
+    return features.one_hot(raw_features_frame(spark, data_dir, as_of))
+
+
+def user_feature_table(spark: SparkSession, data_dir: str, as_of: date | str | None = None,
+                       lake_root: str | None = None) -> DataFrame:
+    """Replace ``ml_datasets.features_for_knn_kmeans`` and return it by user_id."""
+    lake = default_lake(spark, lake_root)
+    stored = lake.replace(LAKE_FEATURES, feature_table_frame(spark, data_dir, as_of))
+    return stored.orderBy(F.col("user_id").asc_nulls_last())
