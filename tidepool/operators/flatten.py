@@ -76,7 +76,7 @@ def flatten_user_attributes(events: DataFrame) -> DataFrame:
     return flatten_column(events, "user_attributes")
 
 
-def _duckdb_gold_sql() -> str:
+def _duckdb_gold_sql(relation: str = "events_rich_bronze") -> str:
     """DuckDB text of the gold rules, used to test ``gold_events`` independently."""
     checked = ", ".join(
         f"CASE WHEN json_valid({c}) THEN {c} END AS {c}__j" for c in JSON_COLUMNS)
@@ -91,8 +91,71 @@ def _duckdb_gold_sql() -> str:
     return (
         "SELECT CAST(id AS INTEGER) AS id, user_id, event_type, ts, "
         + ", ".join(fields)
-        + f" FROM (SELECT *, {checked} FROM events_rich_bronze) AS b")
+        + f" FROM (SELECT *, {checked} FROM {relation}) AS b")
 
 
 # Reference SQL (DuckDB) for the gold rows of events_rich_bronze.
 GOLD_EVENTS_SQL = _duckdb_gold_sql()
+
+
+def gold_sql_over(relation: str) -> str:
+    """Reference SQL (DuckDB) for the gold rows of another relation with the same columns."""
+    return _duckdb_gold_sql(relation)
+
+
+QUARANTINE_SCHEMA = "id bigint, json_column string, json_key string, reason string, raw string"
+
+
+def gold_cast_quarantine(events: DataFrame) -> DataFrame:
+    """JSON values that are present but unreadable, one row per row and problem.
+
+    ``malformed``: a non-NULL JSON column that is not a well-formed object
+    (including the literal ``null``); ``json_key`` is NULL and ``raw`` is the
+    whole text.  ``bad_value``: the column is an object and the key holds a
+    non-null value whose typed gold field is NULL; ``raw`` is the value's text.
+    Absent keys and JSON null are not problems.  Same single map-only stage as
+    the gold layer: problems are built as an array per row and exploded.
+    """
+    parsed = _parsed(events, JSON_COLUMNS, ["id"])
+    problems = []
+    for column, fields in JSON_COLUMNS.items():
+        obj = F.col(f"{column}__obj")
+        problems.append(F.when(F.col(column).isNotNull() & ~obj, F.struct(
+            F.lit(column).alias("json_column"), F.lit(None).cast("string").alias("json_key"),
+            F.lit("malformed").alias("reason"), F.col(column).alias("raw"))))
+        for key, type_name in fields:
+            if type_name == "string":
+                continue
+            text = field_text(F.col(column), key, column)
+            bad = obj & text.isNotNull() & lenient_number(text, type_name).isNull()
+            problems.append(F.when(bad, F.struct(
+                F.lit(column).alias("json_column"), F.lit(key).alias("json_key"),
+                F.lit("bad_value").alias("reason"), text.alias("raw"))))
+    found = F.filter(F.array(*problems), lambda p: p.isNotNull())
+    return (parsed.select("id", F.explode(found).alias("p"))
+            .select("id", "p.json_column", "p.json_key", "p.reason", "p.raw"))
+
+
+def _duckdb_quarantine_sql() -> str:
+    parts = []
+    for column, keys in JSON_COLUMNS.items():
+        parts.append(
+            f"SELECT id, '{column}' AS json_column, NULL AS json_key, 'malformed' AS reason, "
+            f"{column} AS raw FROM b WHERE {column} IS NOT NULL "
+            f"AND ({column}__j IS NULL OR json_type({column}__j) <> 'OBJECT')")
+        for key, type_name in keys:
+            if type_name == "string":
+                continue
+            obj = f"CASE WHEN json_type({column}__j) = 'OBJECT' THEN {column}__j END"
+            text = f"json_extract_string({obj}, '$.{key}')"
+            parts.append(
+                f"SELECT id, '{column}', '{key}', 'bad_value', {text} FROM b "
+                f"WHERE {text} IS NOT NULL AND TRY_CAST({text} AS {type_name.upper()}) IS NULL")
+    checked = ", ".join(
+        f"CASE WHEN json_valid({c}) THEN {c} END AS {c}__j" for c in JSON_COLUMNS)
+    return (f"WITH b AS (SELECT *, {checked} FROM events_rich_bronze) "
+            + " UNION ALL ".join(parts))
+
+
+# Reference SQL (DuckDB) for the quarantined values of events_rich_bronze.
+GOLD_CAST_QUARANTINE_SQL = _duckdb_quarantine_sql()
