@@ -45,15 +45,20 @@ def _typed_fields(columns: dict[str, list[tuple[str, str]]]) -> list:
     return out
 
 
-def gold_events(bronze: DataFrame) -> DataFrame:
-    """Flatten stored events into the 21 gold columns (repeats kept)."""
-    parsed = _parsed(bronze, JSON_COLUMNS, KEY_COLUMNS)
+def gold_events(bronze: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Flatten stored events into the 21 gold columns (repeats kept).
+
+    ``extra`` columns of the input are passed through unchanged after them.
+    """
+    extra = list(extra or [])
+    parsed = _parsed(bronze, JSON_COLUMNS, KEY_COLUMNS + extra)
     return parsed.select(
         strict_int(F.col("id")).alias("id"),
         F.col("user_id").cast("string").alias("user_id"),
         F.col("event_type").cast("string").alias("event_type"),
         F.col("ts"),
         *_typed_fields(JSON_COLUMNS),
+        *extra,
     )
 
 
@@ -76,7 +81,7 @@ def flatten_user_attributes(events: DataFrame) -> DataFrame:
     return flatten_column(events, "user_attributes")
 
 
-def _duckdb_gold_sql(relation: str = "events_rich_bronze") -> str:
+def _duckdb_gold_sql(relation: str = "events_rich_bronze", extra: tuple[str, ...] = ()) -> str:
     """DuckDB text of the gold rules, used to test ``gold_events`` independently."""
     checked = ", ".join(
         f"CASE WHEN json_valid({c}) THEN {c} END AS {c}__j" for c in JSON_COLUMNS)
@@ -90,7 +95,7 @@ def _duckdb_gold_sql(relation: str = "events_rich_bronze") -> str:
             fields.append(f"{text} AS {column}_{key}")
     return (
         "SELECT CAST(id AS INTEGER) AS id, user_id, event_type, ts, "
-        + ", ".join(fields)
+        + ", ".join(fields + list(extra))
         + f" FROM (SELECT *, {checked} FROM {relation}) AS b")
 
 
@@ -98,9 +103,9 @@ def _duckdb_gold_sql(relation: str = "events_rich_bronze") -> str:
 GOLD_EVENTS_SQL = _duckdb_gold_sql()
 
 
-def gold_sql_over(relation: str) -> str:
+def gold_sql_over(relation: str, extra: tuple[str, ...] = ()) -> str:
     """Reference SQL (DuckDB) for the gold rows of another relation with the same columns."""
-    return _duckdb_gold_sql(relation)
+    return _duckdb_gold_sql(relation, extra)
 
 
 QUARANTINE_SCHEMA = "id bigint, json_column string, json_key string, reason string, raw string"

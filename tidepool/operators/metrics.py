@@ -326,3 +326,45 @@ FROM user_accounts_source a LEFT JOIN (
   SELECT user_id, COUNT(*) AS events, COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases,
          CAST(SUM(payload_value) AS DECIMAL(38,2)) AS total_value, MAX(ts) AS last_event_ts
   FROM gold WHERE user_id IS NOT NULL GROUP BY 1) e ON a.user_id = e.user_id"""
+
+
+# -- estimated metrics -------------------------------------------------------
+#
+# HyperLogLog++ sketches merge on the map side, so a distinct count over the
+# full history costs one pass and a few kilobytes per group; relative standard
+# error 1% keeps every group well inside 5%.
+
+DISTINCT_RSD = 0.01
+# Rank accuracy of percentile sketches: positions are within n / accuracy.
+PERCENTILE_ACCURACY = 10000
+
+
+def approx_unique_users_by_tier(gold: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct users and exact events per profile tier."""
+    return (gold.groupBy(F.col("user_attributes_tier").alias("tier"))
+            .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"),
+                 F.count(F.lit(1)).alias("total_events")))
+
+
+def approx_sessions_by_page(gold: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct sessions and users, exact events, per page path."""
+    return (gold.groupBy(F.col("payload_page").alias("page"))
+            .agg(F.approx_count_distinct("metadata_session_id", rsd).alias("approx_sessions"),
+                 F.approx_count_distinct("user_id", rsd).alias("approx_users"),
+                 F.count(F.lit(1)).alias("total_events")))
+
+
+def duration_percentiles_by_device(gold: DataFrame,
+                                   accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of event duration per device.
+
+    Quantile sketches (Greenwald-Khanna) are merged from partial aggregates;
+    every estimate is one of the group's own values.
+    """
+    d = F.col("payload_duration_ms")
+    q = F.percentile_approx(d, [0.5, 0.9, 0.99], accuracy)
+    return (gold.groupBy(F.col("payload_device_type").alias("device"))
+            .agg(F.count(d).alias("n_values"), q.alias("q"))
+            .select("device", "n_values", F.col("q")[0].cast("int").alias("p50"),
+                    F.col("q")[1].cast("int").alias("p90"),
+                    F.col("q")[2].cast("int").alias("p99")))

@@ -181,3 +181,17 @@ def user_feature_table(spark: SparkSession, data_dir: str, as_of: date | str | N
     lake = default_lake(spark, lake_root)
     stored = lake.replace(LAKE_FEATURES, feature_table_frame(spark, data_dir, as_of))
     return stored.orderBy(F.col("user_id").asc_nulls_last())
+
+
+# -- estimated metrics ---------------------------------------------------------
+
+def approx_unique_users_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.approx_unique_users_by_tier(gold_frame(spark, data_dir))
+
+
+def approx_sessions_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.approx_sessions_by_page(gold_frame(spark, data_dir))
+
+
+def duration_percentiles_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.duration_percentiles_by_device(gold_frame(spark, data_dir))
