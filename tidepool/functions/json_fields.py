@@ -9,18 +9,21 @@ Rules (the gold layer's contract with its readers):
 * Strings are unquoted and kept exactly; other values are kept as JSON text
   (nested objects and lists as compact JSON).
 
-Each JSON column is parsed once into a struct of text fields.  Spark's struct
-parser keeps the *last* of repeated keys, so rows whose key list has repeats
-(rare) read each field with ``get_json_object``, which stops at the first
-match.  The key list (``json_object_keys``) also tells well-formed objects
-from everything else.  All of it stays inside whole-stage code generation.
+Each JSON column is read in two streaming passes, each in a projection of
+its own so nothing is evaluated twice per row: ``json_object_keys`` (NULL
+unless the text is a well-formed object; its key list also reveals repeated
+keys) and ``json_tuple``, which extracts every wanted field in one pass.
+``json_tuple`` keeps the *last* of repeated keys, so the rare rows whose key
+list has repeats read their fields with ``get_json_object`` instead, which
+stops at the first match.  Measured on the event payloads this is about
+twice as fast as one ``get_json_object`` per field and faster than parsing
+into a struct or a variant.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The JSON fields of each event column, with their gold types, in gold order.
 PAYLOAD_FIELDS = [
@@ -60,31 +63,38 @@ def json_is_object(text: Column) -> Column:
         keys.isNotNull() & F.rtrim(text).endswith("}"))
 
 
-def parse_stage(text: Column, keys: list[str], prefix: str) -> list[Column]:
-    """First stage: parse ``text`` once.
-
-    Returns three helper columns, named with ``prefix``: ``<prefix>__obj``
-    (well-formed object), ``<prefix>__dup`` (a key repeats) and
-    ``<prefix>__s`` (struct of the requested keys as text, last repeat wins).
-    Keep them in their own ``select`` so the parse is not inlined per field.
-    """
-    key_list = F.json_object_keys(text)
-    struct_type = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+def check_stage(text: Column, prefix: str) -> list[Column]:
+    """First pass: ``<prefix>__obj`` (well-formed object) and ``<prefix>__dup``
+    (some key repeats), from one tokenisation of ``text``."""
+    keys = F.json_object_keys(text)
     return [
-        (key_list.isNotNull() & F.rtrim(text).endswith("}")).alias(f"{prefix}__obj"),
-        (F.size(key_list) != F.size(F.array_distinct(key_list))).alias(f"{prefix}__dup"),
-        F.from_json(text, struct_type).alias(f"{prefix}__s"),
+        (keys.isNotNull() & F.rtrim(text).endswith("}")).alias(f"{prefix}__obj"),
+        (F.size(keys) != F.size(F.array_distinct(keys))).alias(f"{prefix}__dup"),
     ]
 
 
+def check_columns(prefix: str) -> list[str]:
+    return [f"{prefix}__obj", f"{prefix}__dup"]
+
+
+def tuple_stage(text: Column, keys: list[str], prefix: str) -> Column:
+    """Second pass: all ``keys`` as text in one ``json_tuple`` (last repeat wins).
+
+    A generator: use it as the only generator of its ``select``.
+    """
+    return F.json_tuple(text, *keys).alias(*tuple_columns(keys, prefix))
+
+
+def tuple_columns(keys: list[str], prefix: str) -> list[str]:
+    return [f"{prefix}__{k}" for k in keys]
+
+
 def field_text(text: Column, key: str, prefix: str) -> Column:
-    """Second stage: the text of ``key`` by the first-value rule (see module doc)."""
-    obj = F.col(f"{prefix}__obj")
-    dup = F.col(f"{prefix}__dup")
-    parsed = F.col(f"{prefix}__s").getField(key)
-    return (F.when(~F.coalesce(obj, F.lit(False)), F.lit(None).cast("string"))
-            .when(dup, F.get_json_object(text, f"$.{key}"))
-            .otherwise(parsed))
+    """The text of ``key`` by the first-value rule (see module doc)."""
+    obj = F.coalesce(F.col(f"{prefix}__obj"), F.lit(False))
+    return (F.when(~obj, F.lit(None).cast("string"))
+            .when(F.col(f"{prefix}__dup"), F.get_json_object(text, f"$.{key}"))
+            .otherwise(F.col(f"{prefix}__{key}")))
 
 
 def json_field_text(text: Column, key: str) -> Column:

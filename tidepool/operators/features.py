@@ -191,17 +191,20 @@ def _one_hot_columns() -> list[Column]:
     return cols
 
 
-def user_feature_table(gold: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The 44-column feature table (user_id + 20 numeric + 23 flags), by user_id.
+def user_feature_table(gold: DataFrame, as_of: date | None = None,
+                       ordered: bool = True) -> DataFrame:
+    """The 44-column feature table (user_id + 20 numeric + 23 flags).
 
     Numeric NULLs become 0; the modal strings are replaced by their flags.
+    ``ordered`` sorts by user_id (code point order, NULL last) as the table is
+    stored; jobs that only consume the rows skip that global sort.
     """
     raw = raw_user_features(gold, as_of)
     filled = []
     for name, type_name in NUMERIC_FEATURES:
         filled.append(F.coalesce(F.col(name), F.lit(0).cast(type_name)).alias(name))
-    return (raw.select("user_id", *filled, *_one_hot_columns())
-            .orderBy(F.col("user_id").asc_nulls_last()))
+    table = raw.select("user_id", *filled, *_one_hot_columns())
+    return table.orderBy(F.col("user_id").asc_nulls_last()) if ordered else table
 
 
 # Reference SQL (DuckDB) for the raw features over a ``gold`` relation, with

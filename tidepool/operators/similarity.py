@@ -146,7 +146,8 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: b
     """
     q = queries.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
     c = candidates.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
-    n_q, n_c = q.count(), c.count()
+    n_q = q.count()
+    n_c = n_q if candidates is queries else c.count()
     if n_q == 0 or n_c == 0:
         return queries.sparkSession.createDataFrame(
             [], NEIGHBOR_SCHEMA + ", rank int")

@@ -33,11 +33,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _table(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    return feature_table_frame(spark, data_dir, as_of)
+    """The feature table, materialised once for the several passes a job makes."""
+    return materialize(feature_table_frame(spark, data_dir, as_of, ordered=False))
 
 
 def _z(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    return materialize(similarity.standardize(_table(spark, data_dir, as_of)))
+    # A projection of the materialised table: cheap to recompute, kept in memory.
+    return similarity.standardize(_table(spark, data_dir, as_of)).persist()
 
 
 def _user_key(col: str):
@@ -231,7 +233,7 @@ def cluster_export(spark: SparkSession, data_dir: str, export_root: str,
     returns the export as read back.
     """
     table = _table(spark, data_dir, as_of)
-    z = materialize(similarity.standardize(table))
+    z = similarity.standardize(table).persist()
     log.info("cluster export: %d users, %d features", z.count(),
              len(similarity.feature_columns(table)))
     result = _user_clusters(z, k)
@@ -246,8 +248,8 @@ def cluster_export(spark: SparkSession, data_dir: str, export_root: str,
 def cluster_profiles(spark: SparkSession, data_dir: str, as_of: date | str | None = None,
                      k: int = 5) -> DataFrame:
     """Per cluster: users and the mean of key raw (zero-filled) features."""
-    table = materialize(_table(spark, data_dir, as_of))
-    z = materialize(similarity.standardize(table))
+    table = _table(spark, data_dir, as_of)
+    z = similarity.standardize(table).persist()
     clusters = _clusters(z, k)
     joined = table.join(clusters, table["user_id"].eqNullSafe(clusters["user_id"]), "inner")
     return (joined.groupBy("cluster").agg(
@@ -280,8 +282,8 @@ def tier_imputation_knn(spark: SparkSession, data_dir: str, as_of: date | str |
     label = F.coalesce(*[F.when(f == 1, F.lit(t)) for f, t in zip(flags, tiers)])
     n_flags = sum(flags[1:], flags[0])
     stats = similarity.scaling_stats(table)
-    z = materialize(table.select("user_id", similarity.z_expression(stats).alias("z"),
-                                 label.alias("label"), n_flags.alias("n_flags")))
+    z = table.select("user_id", similarity.z_expression(stats).alias("z"),
+                     label.alias("label"), n_flags.alias("n_flags")).persist()
     queries = z.where(F.col("n_flags") == 0)
     candidates = z.where(F.col("n_flags") == 1)
     neighbours = similarity.exact_knn(queries, candidates, k, exclude_self=False)
@@ -307,7 +309,7 @@ def kmeans_assign_new_users(spark: SparkSession, data_dir: str, as_of: date | st
     as_of = as_of_date(as_of)
     table = _table(spark, data_dir, as_of)
     stats = similarity.scaling_stats(table)
-    z = materialize(similarity.apply_scaling(table, stats))
+    z = similarity.apply_scaling(table, stats).persist()
     fitted = clustering.kmeans(z, k)
     copy = read_bronze_events(spark, data_dir)
     mark = sync.high_water_mark(copy)
@@ -346,7 +348,7 @@ def knn_analysis_report(spark: SparkSession, data_dir: str, as_of: date | str |
     given) and returns users, features, the summary and the variance shares.
     """
     table = _table(spark, data_dir, as_of)
-    z = materialize(similarity.standardize(table))
+    z = similarity.standardize(table).persist()
     users, n_features = z.count(), len(similarity.feature_columns(table))
     picked = _positions(z).select("user_id")
     queries = z.join(picked, z["user_id"].eqNullSafe(picked["user_id"]), "left_semi")

@@ -29,9 +29,22 @@ def default_lake(spark: SparkSession, lake_root: str | None = None) -> Lake:
 
 # -- gold ------------------------------------------------------------------
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small export can be a single Parquet row group, i.e. one task; JSON
+    flattening is CPU-bound, so a round-robin repartition lets every core
+    work.  Large inputs already have many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def gold_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows of the exported lake copy, as a plan (nothing written)."""
-    return flatten.gold_events(read_bronze_events(spark, data_dir))
+    return flatten.gold_events(spread_small_input(read_bronze_events(spark, data_dir)))
 
 
 def gold_events(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -143,9 +156,9 @@ def raw_features_frame(spark: SparkSession, data_dir: str,
 
 
 def feature_table_frame(spark: SparkSession, data_dir: str,
-                        as_of: date | str | None = None) -> DataFrame:
-    """The 44-column feature table as a plan (nothing written), by user_id."""
-    return features.user_feature_table(gold_frame(spark, data_dir), as_of_date(as_of))
+                        as_of: date | str | None = None, ordered: bool = True) -> DataFrame:
+    """The 44-column feature table as a plan (nothing written)."""
+    return features.user_feature_table(gold_frame(spark, data_dir), as_of_date(as_of), ordered)
 
 
 def _feature_group_job(group: str):
