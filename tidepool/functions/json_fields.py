@@ -9,21 +9,22 @@ Rules (the gold layer's contract with its readers):
 * Strings are unquoted and kept exactly; other values are kept as JSON text
   (nested objects and lists as compact JSON).
 
-Each JSON column is read in two streaming passes, each in a projection of
-its own so nothing is evaluated twice per row: ``json_object_keys`` (NULL
-unless the text is a well-formed object; its key list also reveals repeated
-keys) and ``json_tuple``, which extracts every wanted field in one pass.
-``json_tuple`` keeps the *last* of repeated keys, so the rare rows whose key
-list has repeats read their fields with ``get_json_object`` instead, which
-stops at the first match.  Measured on the event payloads this is about
-twice as fast as one ``get_json_object`` per field and faster than parsing
-into a struct or a variant.
+Each JSON column is read in two streaming passes, computed once each in a
+projection of their own: ``json_object_keys`` (NULL unless the text is a
+well-formed object; the key list also reveals repeated keys) and
+``from_json`` into a struct of the wanted keys as text.  ``from_json`` keeps
+the *last* of repeated keys, so the rare rows whose key list has repeats
+read their fields with ``get_json_object`` instead, which stops at the first
+match.  Both passes are ordinary expressions, so a job that needs only some
+fields lets the optimizer drop the rest: unused columns are never parsed and
+unused struct fields are pruned from the parse.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The JSON fields of each event column, with their gold types, in gold order.
 PAYLOAD_FIELDS = [
@@ -63,38 +64,27 @@ def json_is_object(text: Column) -> Column:
         keys.isNotNull() & F.rtrim(text).endswith("}"))
 
 
-def check_stage(text: Column, prefix: str) -> list[Column]:
-    """First pass: ``<prefix>__obj`` (well-formed object) and ``<prefix>__dup``
-    (some key repeats), from one tokenisation of ``text``."""
-    keys = F.json_object_keys(text)
-    return [
-        (keys.isNotNull() & F.rtrim(text).endswith("}")).alias(f"{prefix}__obj"),
-        (F.size(keys) != F.size(F.array_distinct(keys))).alias(f"{prefix}__dup"),
-    ]
-
-
-def check_columns(prefix: str) -> list[str]:
-    return [f"{prefix}__obj", f"{prefix}__dup"]
-
-
-def tuple_stage(text: Column, keys: list[str], prefix: str) -> Column:
-    """Second pass: all ``keys`` as text in one ``json_tuple`` (last repeat wins).
-
-    A generator: use it as the only generator of its ``select``.
-    """
-    return F.json_tuple(text, *keys).alias(*tuple_columns(keys, prefix))
+def parse_stage(text: Column, keys: list[str], prefix: str) -> list[Column]:
+    """First stage: ``<prefix>__keys`` (top-level key list, NULL unless a
+    well-formed object) and ``<prefix>__s`` (struct of ``keys`` as text)."""
+    struct = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    return [F.json_object_keys(text).alias(f"{prefix}__keys"),
+            F.from_json(text, struct).alias(f"{prefix}__s")]
 
 
-def tuple_columns(keys: list[str], prefix: str) -> list[str]:
-    return [f"{prefix}__{k}" for k in keys]
+def is_object(text: Column, prefix: str) -> Column:
+    """Second stage: whether the column held a well-formed JSON object."""
+    return F.col(f"{prefix}__keys").isNotNull() & F.rtrim(text).endswith("}")
 
 
 def field_text(text: Column, key: str, prefix: str) -> Column:
-    """The text of ``key`` by the first-value rule (see module doc)."""
-    obj = F.coalesce(F.col(f"{prefix}__obj"), F.lit(False))
-    return (F.when(~obj, F.lit(None).cast("string"))
-            .when(F.col(f"{prefix}__dup"), F.get_json_object(text, f"$.{key}"))
-            .otherwise(F.col(f"{prefix}__{key}")))
+    """Second stage: the text of ``key`` by the first-value rule (see module doc)."""
+    keys = F.col(f"{prefix}__keys")
+    repeated = F.size(keys) != F.size(F.array_distinct(keys))
+    return (F.when(~F.coalesce(is_object(text, prefix), F.lit(False)),
+                   F.lit(None).cast("string"))
+            .when(repeated, F.get_json_object(text, f"$.{key}"))
+            .otherwise(F.col(f"{prefix}__s").getField(key)))
 
 
 def json_field_text(text: Column, key: str) -> Column:

@@ -8,9 +8,10 @@ text exactly; numeric fields are read leniently (see
 ``tidepool.functions.numeric.lenient_number``), so unreadable values become
 NULL and never fail the job.  No row is filtered or deduplicated.
 
-The plan is a chain of narrow projections (check each JSON column, extract
-its fields in one pass, then cast), so the whole layer is a single map-only
-stage that scales with the number of input files and never shuffles.
+The plan is two narrow projections (parse each JSON column once, then
+extract and cast), so the whole layer is a single map-only stage that scales
+with the number of input files and never shuffles; jobs that need only some
+fields parse only the JSON columns those fields come from.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.json_fields import JSON_COLUMNS, check_stage, field_text, tuple_stage
+from tidepool.functions.json_fields import JSON_COLUMNS, field_text, is_object, parse_stage
 from tidepool.functions.numeric import lenient_number, strict_int
 
 KEY_COLUMNS = ["id", "user_id", "event_type", "ts"]
@@ -29,12 +30,10 @@ GOLD_COLUMNS = KEY_COLUMNS + [
 
 def _parsed(df: DataFrame, columns: dict[str, list[tuple[str, str]]],
             keep: list[str]) -> DataFrame:
-    """Input columns plus the per-column check flags and extracted field texts."""
-    checks = [c for column in columns for c in check_stage(F.col(column), column)]
-    out = df.select(*keep, *columns.keys(), *checks)
-    for column, fields in columns.items():
-        out = out.select("*", tuple_stage(F.col(column), [k for k, _ in fields], column))
-    return out
+    """Input columns plus, per JSON column, its key list and parsed text struct."""
+    helpers = [c for column, fields in columns.items()
+               for c in parse_stage(F.col(column), [k for k, _ in fields], column)]
+    return df.select(*keep, *columns.keys(), *helpers)
 
 
 def _typed_fields(columns: dict[str, list[tuple[str, str]]]) -> list:
@@ -126,7 +125,7 @@ def gold_cast_quarantine(events: DataFrame) -> DataFrame:
     parsed = _parsed(events, JSON_COLUMNS, ["id"])
     problems = []
     for column, fields in JSON_COLUMNS.items():
-        obj = F.col(f"{column}__obj")
+        obj = is_object(F.col(column), column)
         problems.append(F.when(F.col(column).isNotNull() & ~obj, F.struct(
             F.lit(column).alias("json_column"), F.lit(None).cast("string").alias("json_key"),
             F.lit("malformed").alias("reason"), F.col(column).alias("raw"))))

@@ -144,8 +144,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, lake: Lake,
 
     lake.create_schema(METRICS_SCHEMA)
     for name, builder, order in metrics.METRIC_TABLES:
-        stored = lake.replace(f"{METRICS_SCHEMA}.{name}", builder(gold).orderBy(*order()),
-                              single_file=True)
+        stored = lake.replace(f"{METRICS_SCHEMA}.{name}",
+                              metrics.in_stored_order(builder(gold), order()), single_file=True)
         sizes.append((name, stored.count()))
 
     table = lake.replace(LAKE_FEATURES, features.user_feature_table(gold, as_of_date(as_of)))

@@ -72,7 +72,7 @@ def _metric_job(name: str):
 
     def job(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
         lake = default_lake(spark, lake_root)
-        result = builder(gold_frame(spark, data_dir)).orderBy(*order())
+        result = metrics.in_stored_order(builder(gold_frame(spark, data_dir)), order())
         stored = lake.replace(f"{METRICS_SCHEMA}.{name}", result, single_file=True)
         return stored.orderBy(*order())
 
@@ -103,7 +103,8 @@ def metrics_refresh(spark: SparkSession, data_dir: str, lake_root: str | None =
         sizes = []
         for name, builder, order in metrics.METRIC_TABLES:
             stored = lake.replace(f"{METRICS_SCHEMA}.{name}",
-                                  builder(gold).orderBy(*order()), single_file=True)
+                                  metrics.in_stored_order(builder(gold), order()),
+                                  single_file=True)
             sizes.append((name, stored.count()))
     finally:
         gold.unpersist()
