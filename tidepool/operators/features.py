@@ -1,17 +1,14 @@
 """Per-user behaviour features for neighbour search and clustering.
 
 One row per distinct ``user_id`` of the gold rows (NULL is one user; ids are
-compared exactly).  The raw features come from two aggregations that both end
-hash-partitioned by ``user_id``, so joining them needs no further shuffle:
-
-* numeric: one ``groupBy(user_id)`` of counts, sums, means, minima and maxima,
-  aggregated partially on the map side;
-* categorical: every (user, kind, value) triple -- event type, calendar date,
-  device, session, tier, profile country, variant, source -- is counted once
-  in a ``groupBy(user_id, kind, value)``, then folded per user into distinct
-  counts and modes.  The first shuffle is keyed by the value too, so the
-  account that holds a tenth of all rows is spread over many tasks instead of
-  collecting its sessions in one.
+compared exactly).  All raw features come from one pass over gold and two
+aggregation levels (``user_aggregates``): every (user, kind, value) triple --
+event type, calendar date, device, session, tier, profile country, variant,
+source, plus one ``row`` entry carrying the numeric inputs -- is aggregated
+once, then folded per user into counts, sums, extremes, distinct counts and
+modes.  The first shuffle is keyed by the value too, so the account that
+holds a tenth of all rows is spread over many tasks instead of collecting
+its sessions in one, and no join is needed.
 
 Modes take the most frequent non-NULL value; ties go to the smallest value by
 code point, so reruns are reproducible.
@@ -27,7 +24,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.numeric import mean_double, safe_ratio
+from tidepool.functions.numeric import safe_ratio
 
 # Fixed one-hot vocabularies: (feature prefix, modal column, values in order).
 TIERS = ["free", "starter", "pro", "enterprise"]
@@ -102,41 +99,82 @@ def _kind_values() -> list[tuple[str, Column]]:
     ]
 
 
-def categorical_per_user(gold: DataFrame) -> DataFrame:
-    """Distinct counts and modes per user from (user, kind, value) counts."""
-    pairs = F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value"))
-                      for kind, value in _kind_values()])
-    long = (gold.select("user_id", F.inline(pairs))
-            .where(F.col("value").isNotNull()))
-    counts = long.groupBy("user_id", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
-    aggs = [F.count_if(F.col("kind") == kind).alias(name)
-            for kind, name in _DISTINCT_KINDS.items()]
+def _flag(cond: Column) -> Column:
+    """1 when ``cond`` holds, else 0 (NULL counts as not holding)."""
+    return F.coalesce(cond, F.lit(False)).cast("int")
+
+
+def _row_inputs() -> list[tuple[str, Column]]:
+    """Per-row numeric inputs, carried only by the ``row`` kind."""
+    event = F.col("event_type")
+    flag = _flag
+    return [
+        ("ts", F.col("ts")),
+        ("is_purchase", flag(event == "purchase")),
+        ("is_wishlist", flag(event.isin("wishlist_add", "wishlist_remove"))),
+        ("is_rating", flag(event == "rating")),
+        ("duration", F.col("payload_duration_ms")),
+        ("amount", F.col("payload_value")),
+        ("signup_age", F.col("user_attributes_signup_days_ago")),
+        ("prev_purchases", F.col("payload_previous_purchase_count")),
+        ("mrr", F.col("user_attributes_mrr_value")),
+    ]
+
+
+def _long_rows(gold: DataFrame) -> DataFrame:
+    """Each gold row as one ``row`` entry (numeric inputs) plus one entry per
+    categorical kind with a non-NULL value."""
+    inputs = _row_inputs()
+    types = dict(gold.select(*[c.alias(n) for n, c in inputs]).dtypes)
+    empty = [F.lit(None).cast(types[n]).alias(n) for n, _ in inputs]
+    entries = [F.struct(F.lit("row").alias("kind"), F.lit(None).cast("string").alias("value"),
+                        *[c.alias(n) for n, c in inputs])]
+    entries += [F.struct(F.lit(kind).alias("kind"), value.alias("value"), *empty)
+                for kind, value in _kind_values()]
+    long = gold.select("user_id", F.inline(F.array(*entries)))
+    return long.where((F.col("kind") == "row") | F.col("value").isNotNull())
+
+
+def user_aggregates(gold: DataFrame) -> DataFrame:
+    """Every per-user aggregate the features need, from one pass over gold.
+
+    Level one groups by (user, kind, value): categorical values are counted
+    once per user, and the ``row`` kind accumulates the numeric inputs.  The
+    shuffle is keyed by the value too, so a user with a huge number of
+    sessions or days is spread over many tasks, and the one-per-user ``row``
+    group ships a single partial row per map task.  Level two folds the
+    groups per user into counts, sums, extremes, distinct counts and modes.
+    """
+    row = F.col("kind") == "row"
+    level1 = _long_rows(gold).groupBy("user_id", "kind", "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.sum("is_purchase").alias("purchases"), F.sum("is_wishlist").alias("wishlist"),
+        F.sum("is_rating").alias("ratings"),
+        F.sum(F.col("duration").cast("long")).alias("dur_sum"),
+        F.count("duration").alias("dur_n"), F.max("duration").alias("dur_max"),
+        F.sum("amount").alias("amount_sum"), F.count("amount").alias("amount_n"),
+        F.max("signup_age").alias("signup_max"), F.max("prev_purchases").alias("prev_max"),
+        F.sum("mrr").alias("mrr_sum"), F.count("mrr").alias("mrr_n"))
+    aggs = [
+        F.sum(F.when(row, F.col("n"))).alias("total_events"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("purchases").cast("long").alias("purchase_events"),
+        F.sum("wishlist").cast("long").alias("wishlist_events"),
+        F.sum("ratings").cast("long").alias("rating_events"),
+        F.sum("dur_sum").alias("dur_sum"), F.sum("dur_n").alias("dur_n"),
+        F.max("dur_max").alias("max_session_duration_ms"),
+        F.sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n"),
+        F.max("signup_max").alias("account_age_days"),
+        F.max("prev_max").alias("prev_purchase_count"),
+        F.sum("mrr_sum").alias("mrr_sum"), F.sum("mrr_n").alias("mrr_n"),
+    ]
+    aggs += [F.count_if(F.col("kind") == kind).alias(name) for kind, name in _DISTINCT_KINDS.items()]
     for kind, name in _MODAL_KINDS.items():
         best = F.min(F.when(F.col("kind") == kind,
                             F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("v"))))
         aggs.append(best.getField("v").alias(name))
-    return counts.groupBy("user_id").agg(*aggs)
-
-
-def numeric_per_user(gold: DataFrame) -> DataFrame:
-    """Counts, sums, means and extremes per user (map-side partial aggregation)."""
-    event = F.col("event_type")
-    return gold.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count_if(F.coalesce(event == "purchase", F.lit(False))).alias("purchase_events"),
-        F.count_if(F.coalesce(event.isin("wishlist_add", "wishlist_remove"), F.lit(False)))
-        .alias("wishlist_events"),
-        F.count_if(F.coalesce(event == "rating", F.lit(False))).alias("rating_events"),
-        mean_double(F.col("payload_duration_ms")).alias("avg_session_duration_ms"),
-        F.max("payload_duration_ms").alias("max_session_duration_ms"),
-        F.sum("payload_value").cast("decimal(38,2)").alias("total_value"),
-        mean_double(F.col("payload_value")).alias("avg_event_value"),
-        F.max("user_attributes_signup_days_ago").alias("account_age_days"),
-        F.max("payload_previous_purchase_count").alias("prev_purchase_count"),
-        mean_double(F.col("user_attributes_mrr_value")).alias("mrr_value"),
-    )
+    return level1.groupBy("user_id").agg(*aggs)
 
 
 def raw_user_features(gold: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -145,29 +183,29 @@ def raw_user_features(gold: DataFrame, as_of: date | None = None) -> DataFrame:
     ``as_of`` is the date recency is measured to; the session's current date
     when omitted.
     """
-    numeric = numeric_per_user(gold)
-    categorical = categorical_per_user(gold)
-    joined = numeric.join(categorical, numeric["user_id"].eqNullSafe(categorical["user_id"]),
-                          "left").drop(categorical["user_id"])
+    per_user = user_aggregates(gold)
     today = F.lit(as_of) if as_of is not None else F.current_date()
     lifespan = (F.datediff(F.to_date("last_ts"), F.to_date("first_ts")) + 1).cast("long")
-    zero = F.lit(0).cast("long")
-    return joined.select(
+    total_value = F.col("amount_sum").cast("decimal(38,2)")
+    return per_user.select(
         "user_id",
         "total_events",
-        F.coalesce("unique_event_types", zero).alias("unique_event_types"),
-        F.coalesce("days_active", zero).alias("days_active"),
+        "unique_event_types",
+        "days_active",
         lifespan.alias("user_lifespan_days"),
         "purchase_events", "wishlist_events", "rating_events",
-        F.coalesce("total_sessions", zero).alias("total_sessions"),
-        "avg_session_duration_ms", "max_session_duration_ms",
-        "total_value", "avg_event_value",
-        safe_ratio(F.col("total_value"), F.col("total_events")).alias("revenue_per_event"),
-        F.coalesce("device_types_used", zero).alias("device_types_used"),
+        "total_sessions",
+        safe_ratio(F.col("dur_sum"), F.col("dur_n")).alias("avg_session_duration_ms"),
+        "max_session_duration_ms",
+        total_value.alias("total_value"),
+        safe_ratio(F.col("amount_sum"), F.col("amount_n")).alias("avg_event_value"),
+        safe_ratio(total_value, F.col("total_events")).alias("revenue_per_event"),
+        "device_types_used",
         F.datediff(today, F.to_date("last_ts")).cast("long").alias("days_since_last_event"),
-        "account_age_days", "prev_purchase_count", "mrr_value",
+        "account_age_days", "prev_purchase_count",
+        safe_ratio(F.col("mrr_sum"), F.col("mrr_n")).alias("mrr_value"),
         safe_ratio(F.col("total_events"), lifespan).alias("events_per_day"),
-        safe_ratio(F.coalesce("total_sessions", zero), lifespan).alias("sessions_per_day"),
+        safe_ratio(F.col("total_sessions"), lifespan).alias("sessions_per_day"),
         *MODAL_COLUMNS,
     )
 
