@@ -4,7 +4,7 @@ Both jobs look at "the previous row" in some order -- a user's previous event
 in time (sessions) or the largest time seen at a smaller id (late events).  A
 window partitioned by the user alone would put the account that holds a
 tenth of all rows on one task, and an unpartitioned window puts everything on
-one task.  Instead rows are cut into buckets (a user's calendar day; a range
+one task.  Instead rows are cut into buckets (a user's clock hour; a range
 of ids), each bucket is scanned on its own, and the value carried in from
 earlier buckets comes from a tiny per-bucket summary -- the textbook
 two-level prefix scan.  Per-task work is bounded by the bucket size.
@@ -20,17 +20,19 @@ from pyspark.sql import functions as F
 
 
 def sessionize(rows: DataFrame, gap_minutes: int = 30, user: str = "user_id",
-               ts: str = "ts") -> DataFrame:
+               ts: str = "ts", bucket_unit: str = "hour") -> DataFrame:
     """Sessions per user: a row more than ``gap_minutes`` after the user's
     previous row starts a new session (a gap of exactly the limit does not).
 
     ``rows`` needs ``user``, ``ts`` and ``event_type`` without NULL user or ts.
+    Rows are scanned in (user, ``bucket_unit``) buckets, so the largest task
+    holds one user's rows of one hour, however active that user is.
     Returns (user_id, session_start, session_end, events, purchases).
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     base = rows.select(F.col(user).alias("user_id"), F.col(ts).alias("ts"),
                        F.coalesce(F.col("event_type") == "purchase", F.lit(False)).alias("buy"),
-                       F.to_date(ts).alias("bucket"))
+                       F.date_trunc(bucket_unit, ts).alias("bucket"))
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
     across = Window.partitionBy("user_id").orderBy("bucket")
 

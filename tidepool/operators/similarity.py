@@ -160,16 +160,24 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: b
     partial = (q_blocks.groupBy("qb", "cb")
                .cogroup(c_blocks.groupBy("qb", "cb"))
                .applyInPandas(_block_topk(k, exclude_self), NEIGHBOR_SCHEMA))
-    return top_k(partial, k)
+    # Each candidate lives in exactly one block: no pair is seen twice.
+    return top_k(partial, k, distinct_pairs=True)
+
 
+def top_k(candidates: DataFrame, k: int, distinct_pairs: bool = False) -> DataFrame:
+    """Keep each query's ``k`` nearest of several candidate lists, ranked 1..k.
 
-def top_k(candidates: DataFrame, k: int) -> DataFrame:
-    """Keep each query's ``k`` nearest of several candidate lists, ranked 1..k."""
-    best = candidates.groupBy("query_id", "neighbor_id").agg(F.min("distance").alias("distance"))
+    With ``distinct_pairs`` the ranking window is applied directly, and Spark
+    keeps only ``k`` rows per query on the map side before the shuffle
+    (window group limit); otherwise repeated pairs are collapsed first.
+    """
+    best = candidates if distinct_pairs else (
+        candidates.groupBy("query_id", "neighbor_id").agg(F.min("distance").alias("distance")))
     w = Window.partitionBy("query_id").orderBy(F.col("distance"),
                                                F.col("neighbor_id").asc_nulls_last())
-    return (best.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k))
+    return (best.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= k)
+            .withColumn("rank", F.col("rank").cast("int")))
 
 
 def knn_with_self(z: DataFrame, k: int = 5, block_rows: int = 4096) -> DataFrame:
