@@ -57,13 +57,6 @@ JSON_COLUMNS = {
 }
 
 
-def json_is_object(text: Column) -> Column:
-    """True when ``text`` is a well-formed JSON object, False otherwise, NULL for NULL."""
-    keys = F.json_object_keys(text)
-    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        keys.isNotNull() & F.rtrim(text).endswith("}"))
-
-
 def parse_stage(text: Column, keys: list[str], prefix: str) -> list[Column]:
     """First stage: ``<prefix>__keys`` (top-level key list, NULL unless a
     well-formed object) and ``<prefix>__s`` (struct of ``keys`` as text)."""
@@ -85,9 +78,3 @@ def field_text(text: Column, key: str, prefix: str) -> Column:
                    F.lit(None).cast("string"))
             .when(repeated, F.get_json_object(text, f"$.{key}"))
             .otherwise(F.col(f"{prefix}__s").getField(key)))
-
-
-def json_field_text(text: Column, key: str) -> Column:
-    """Single-expression form of ``field_text`` (parses once per call; use for one field)."""
-    first = F.get_json_object(text, f"$.{key}")
-    return F.when(F.coalesce(json_is_object(text), F.lit(False)), first)

@@ -40,11 +40,6 @@ def mean_double(col: Column) -> Column:
     return F.try_divide(F.sum(col).cast("double"), F.count(col))
 
 
-def mean_long_double(col: Column) -> Column:
-    """Mean of an integer column, summed as bigint, as double."""
-    return F.try_divide(F.sum(col.cast("long")).cast("double"), F.count(col))
-
-
 def round2(col: Column) -> Column:
     """Round a double to 2 places, half away from zero."""
     return F.round(col, 2)

@@ -85,12 +85,6 @@ def standardize(table: DataFrame, key: str = "user_id") -> DataFrame:
     return apply_scaling(table, scaling_stats(table, key), key)
 
 
-def euclidean(a, b):
-    """Euclidean distance between two array<double> columns (JVM-side)."""
-    sq = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
-
-
 def _block_topk(k: int, exclude_self: bool):
     """cogroup task: the k nearest candidates of each query in one block pair."""
 

@@ -139,17 +139,18 @@ def daily_refresh(spark: SparkSession, data_dir: str, lake: Lake,
     log.info("daily refresh: batch size %d rows", result.batch_rows)
     sizes = [("events_rich_bronze", lake.read(LAKE_BRONZE).count())]
 
-    gold = lake.replace(LAKE_GOLD, flatten.gold_events(lake.read(LAKE_BRONZE)))
-    sizes.append(("events_rich_ml_gold", gold.count()))
+    sizes.append(("events_rich_ml_gold",
+                  lake.replace_counted(LAKE_GOLD, flatten.gold_events(lake.read(LAKE_BRONZE)))))
+    gold = lake.read(LAKE_GOLD)
 
     lake.create_schema(METRICS_SCHEMA)
     for name, builder, order in metrics.METRIC_TABLES:
-        stored = lake.replace(f"{METRICS_SCHEMA}.{name}",
-                              metrics.in_stored_order(builder(gold), order()), single_file=True)
-        sizes.append((name, stored.count()))
+        sizes.append((name, lake.replace_counted(
+            f"{METRICS_SCHEMA}.{name}", metrics.in_stored_order(builder(gold), order()),
+            single_file=True)))
 
-    table = lake.replace(LAKE_FEATURES, features.user_feature_table(gold, as_of_date(as_of)))
-    sizes.append(("features_for_knn_kmeans", table.count()))
+    sizes.append(("features_for_knn_kmeans", lake.replace_counted(
+        LAKE_FEATURES, features.user_feature_table(gold, as_of_date(as_of)))))
     return spark.createDataFrame(sizes, "table_name string, row_count bigint")
 
 

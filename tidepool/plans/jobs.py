@@ -94,7 +94,7 @@ def metrics_refresh(spark: SparkSession, data_dir: str, lake_root: str | None =
 
     Gold is computed once and cached for the five aggregations (each table is
     a small aggregate, replaced whole in its own commit).  The report counts
-    the rows each table holds after its commit.
+    the rows each table received, counted while its snapshot was written.
     """
     lake = default_lake(spark, lake_root)
     lake.create_schema(METRICS_SCHEMA)
@@ -102,10 +102,10 @@ def metrics_refresh(spark: SparkSession, data_dir: str, lake_root: str | None =
     try:
         sizes = []
         for name, builder, order in metrics.METRIC_TABLES:
-            stored = lake.replace(f"{METRICS_SCHEMA}.{name}",
-                                  metrics.in_stored_order(builder(gold), order()),
-                                  single_file=True)
-            sizes.append((name, stored.count()))
+            rows = lake.replace_counted(f"{METRICS_SCHEMA}.{name}",
+                                        metrics.in_stored_order(builder(gold), order()),
+                                        single_file=True)
+            sizes.append((name, rows))
     finally:
         gold.unpersist()
     return spark.createDataFrame(sizes, "table_name string, row_count bigint")

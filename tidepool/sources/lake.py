@@ -102,12 +102,22 @@ class Lake:
         ``single_file`` keeps a small, sorted result in one file so its stored
         order survives reading; use it only for results of bounded size.
         """
+        self.replace_counted(name, df, single_file)
+        return self.read(name)
+
+    def replace_counted(self, name: str, df: DataFrame, single_file: bool = False) -> int:
+        """Like ``replace``; returns the number of rows written, counted while writing."""
+        from pyspark.sql import functions as F
+        from pyspark.sql.observation import Observation
+
         self.create_schema(_split(name)[0])
         snaps = self._snapshots(name)
         target = f"{self.table_path(name)}/v{(snaps[-1] + 1 if snaps else 1):08d}"
         out = df.coalesce(1) if single_file else df
-        out.write.mode("errorifexists").parquet(target)
-        return self.read(name)
+        observation = Observation(f"replace_{name}")
+        out.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
+            "errorifexists").parquet(target)
+        return int(observation.get["rows"])
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows matched to the table's columns by name.
