@@ -266,8 +266,8 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, as_of: date | str | None =
                  ks=range(2, 11), restarts: int = 10) -> DataFrame:
     """Clustering cost for each cluster count, to choose k."""
     z = _z(spark, data_dir, as_of)
-    rows = [(int(k), clustering.kmeans(z, int(k), restarts).cost) for k in ks]
-    return spark.createDataFrame(rows, "k int, cost double")
+    fitted = clustering.kmeans_many(z, [int(k) for k in ks], restarts)
+    return spark.createDataFrame([(k, r.cost) for k, r in fitted.items()], "k int, cost double")
 
 
 def tier_imputation_knn(spark: SparkSession, data_dir: str, as_of: date | str | None = None,
