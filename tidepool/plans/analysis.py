@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import clustering, features, flatten, similarity, sync
 from tidepool.plans.jobs import as_of_date, feature_table_frame
+from tidepool.sources.lake import read_snapshot, write_snapshot
 from tidepool.sources.tables import read_bronze_events, read_source_events
 
 log = logging.getLogger(__name__)
@@ -228,9 +229,10 @@ def cluster_export(spark: SparkSession, data_dir: str, export_root: str,
                    as_of: date | str | None = None, k: int = 5) -> DataFrame:
     """The clustering job: scale, cluster, find neighbours, export as Parquet.
 
-    Writes ``<export_root>/user_clusters_knn_kmeans`` (replacing an earlier
-    export), logs users and features loaded and users per cluster, and
-    returns the export as read back.
+    Writes the next snapshot of ``<export_root>/user_clusters_knn_kmeans``,
+    which replaces the earlier export for readers without deleting it, logs
+    users and features loaded and users per cluster, and returns the export
+    as read back.
     """
     table = _table(spark, data_dir, as_of)
     z = similarity.standardize(table).persist()
@@ -238,8 +240,8 @@ def cluster_export(spark: SparkSession, data_dir: str, export_root: str,
              len(similarity.feature_columns(table)))
     result = _user_clusters(z, k)
     path = f"{export_root.rstrip('/')}/user_clusters_knn_kmeans"
-    result.write.mode("overwrite").parquet(path)
-    exported = spark.read.parquet(path)
+    write_snapshot(spark, path, result)
+    exported = read_snapshot(spark, path)
     for row in exported.groupBy("cluster").count().orderBy("cluster").collect():
         log.info("cluster %d: %d users", row["cluster"], row["count"])
     return exported
@@ -344,8 +346,9 @@ def knn_analysis_report(spark: SparkSession, data_dir: str, as_of: date | str |
     """The neighbour-analysis job in one run, reported as one row.
 
     Logs the neighbours of the sample users, summarises similarity, writes the
-    two-component projection of every user to ``projection_path`` (when
-    given) and returns users, features, the summary and the variance shares.
+    two-component projection of every user as the next snapshot of
+    ``projection_path`` (when given) and returns users, features, the summary
+    and the variance shares.
     """
     table = _table(spark, data_dir, as_of)
     z = similarity.standardize(table).persist()
@@ -358,7 +361,7 @@ def knn_analysis_report(spark: SparkSession, data_dir: str, as_of: date | str |
     summary = _summary(_mean_distance_rows(z)).first()
     fitted = clustering.pca(z, 2)
     if projection_path:
-        clustering.project(z, fitted).write.mode("overwrite").parquet(projection_path)
+        write_snapshot(spark, projection_path, clustering.project(z, fitted))
     ratios = fitted.explained + [None] * (2 - len(fitted.explained))
     return spark.createDataFrame(
         [(users, n_features, summary["most_isolated_user"], summary["most_isolated_distance"],

@@ -27,6 +27,60 @@ from pyspark.sql import types as T
 _SNAPSHOT = re.compile(r"^v(\d{8})$")
 
 
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(conf), hpath
+
+
+def snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Committed snapshot numbers under ``folder`` (those with ``_SUCCESS``)."""
+    fs, base = _hadoop(spark, folder)
+    if not fs.exists(base):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(base):
+        match = _SNAPSHOT.match(status.getPath().getName())
+        if match and status.isDirectory() and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(match.group(1)))
+    return sorted(found)
+
+
+def current_snapshot(spark: SparkSession, folder: str) -> str | None:
+    versions = snapshot_versions(spark, folder)
+    return f"{folder.rstrip('/')}/v{versions[-1]:08d}" if versions else None
+
+
+def write_snapshot(spark: SparkSession, folder: str, df: DataFrame,
+                   single_file: bool = False) -> int:
+    """Write ``df`` as the next snapshot of ``folder``; return the rows written.
+
+    Earlier snapshots stay where they are; readers switch to the new one once
+    its commit marker exists.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.observation import Observation
+
+    versions = snapshot_versions(spark, folder)
+    target = f"{folder.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):08d}"
+    out = df.coalesce(1) if single_file else df
+    observation = Observation(f"snapshot_{len(versions) + 1}")
+    out.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
+        "errorifexists").parquet(target)
+    return int(observation.get["rows"])
+
+
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest committed snapshot of ``folder``."""
+    path = current_snapshot(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"no committed snapshot under {folder}")
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 class Lake:
     """Qualified-name tables over one root folder (local, HDFS or object store)."""
 
@@ -40,29 +94,13 @@ class Lake:
         return f"{self.root}/{schema}/{table}"
 
     def _hadoop(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(conf), hpath
+        return _hadoop(self.spark, path)
 
     def _snapshots(self, name: str) -> list[int]:
-        fs, base = self._hadoop(self.table_path(name))
-        if not fs.exists(base):
-            return []
-        found = []
-        for status in fs.listStatus(base):
-            match = _SNAPSHOT.match(status.getPath().getName())
-            if match and status.isDirectory() and fs.exists(
-                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                        status.getPath(), "_SUCCESS")):
-                found.append(int(match.group(1)))
-        return sorted(found)
+        return snapshot_versions(self.spark, self.table_path(name))
 
     def current_path(self, name: str) -> str | None:
-        snaps = self._snapshots(name)
-        if not snaps:
-            return None
-        return f"{self.table_path(name)}/v{snaps[-1]:08d}"
+        return current_snapshot(self.spark, self.table_path(name))
 
     # -- catalog ---------------------------------------------------------
     def create_schema(self, schema: str) -> None:
@@ -78,10 +116,9 @@ class Lake:
         return self.read(name).schema
 
     def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+        if not self.exists(name):
             raise FileNotFoundError(f"lake table {name} does not exist under {self.root}")
-        return self.spark.read.option("mergeSchema", "true").parquet(path)
+        return read_snapshot(self.spark, self.table_path(name))
 
     # -- writes ----------------------------------------------------------
     def create_if_missing(self, name: str, schema: T.StructType) -> bool:
@@ -107,17 +144,8 @@ class Lake:
 
     def replace_counted(self, name: str, df: DataFrame, single_file: bool = False) -> int:
         """Like ``replace``; returns the number of rows written, counted while writing."""
-        from pyspark.sql import functions as F
-        from pyspark.sql.observation import Observation
-
         self.create_schema(_split(name)[0])
-        snaps = self._snapshots(name)
-        target = f"{self.table_path(name)}/v{(snaps[-1] + 1 if snaps else 1):08d}"
-        out = df.coalesce(1) if single_file else df
-        observation = Observation(f"replace_{name}")
-        out.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
-            "errorifexists").parquet(target)
-        return int(observation.get["rows"])
+        return write_snapshot(self.spark, self.table_path(name), df, single_file)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows matched to the table's columns by name.

@@ -11,8 +11,9 @@ watermark to finish windows, and exact distinct counts are not streaming
 aggregates.  They are therefore split into a keyed streaming aggregate that
 Spark keeps in its state store (one small row per key, e.g. (hour, event
 type, user)) and written in update mode by ``foreachBatch`` to a change log
-partitioned by batch id.  Replaying a batch overwrites its own partition, so
-the log is exactly-once.  The current result is the newest version of each
+partitioned by batch id.  A replayed batch writes a new attempt folder with
+the same rows and readers use the newest attempt of each batch, so the log
+is exactly-once without deleting anything.  The current result is the newest version of each
 key, folded by an ordinary aggregation -- which also turns per-user keys
 into exact distinct-user counts.
 """
@@ -20,6 +21,8 @@ into exact distinct-user counts.
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,10 +83,26 @@ def start_gold_events(stream: DataFrame, sink_path: str, checkpoint: str,
 
 # -- keyed aggregates through a change log ---------------------------------------
 
+def attempt_path(base: str, batch_id: int) -> str:
+    """A new folder for one attempt at one micro-batch (attempts sort by time)."""
+    return f"{base}/batch_id={batch_id}/attempt=a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written under ``path``, taking only the newest attempt of each batch.
+
+    A batch replayed after a failure writes again to a new attempt folder;
+    both attempts hold the same rows, and readers use one of them.
+    """
+    rows = spark.read.parquet(path)
+    newest = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(
+        F.max("attempt").alias("attempt"))
+    return rows.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def _write_changes(changes_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwrite this batch's own partition: a replayed batch replaces itself.
-        batch.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(attempt_path(changes_path, batch_id))
     return write
 
 
@@ -101,7 +120,7 @@ def start_keyed_aggregate(stream: DataFrame, keys: list[Column], aggs: list[Colu
 
 def latest_per_key(spark: SparkSession, changes_path: str, keys: list[str]) -> DataFrame:
     """The newest logged version of every key (keys compared NULL-equal)."""
-    log_df = spark.read.parquet(changes_path)
+    log_df = read_batches(spark, changes_path)
     values = [c for c in log_df.columns if c not in keys and c != "batch_id"]
     newest = log_df.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
@@ -173,7 +192,7 @@ def start_dedup_retries(stream: DataFrame, changes_path: str, checkpoint: str,
 
 def deduplicated_events(spark: SparkSession, changes_path: str) -> DataFrame:
     """One row per resend group, the first (smallest id) copy, all eight columns."""
-    log_df = spark.read.parquet(changes_path)
+    log_df = read_batches(spark, changes_path)
     first = log_df.groupBy(*RESEND_KEYS).agg(F.min_by(F.col("first"), F.col("first.id")).alias("r"))
     return first.select(*[F.col(f"r.{c}").alias(c) for c in SOURCE_EVENTS_SCHEMA.fieldNames()])
 
@@ -201,25 +220,25 @@ def start_late_event_detection(stream: DataFrame, sink_path: str, state_path: st
     """Flag rows more than an hour behind the latest ts seen at a smaller id.
 
     The running maximum is carried between micro-batches in ``state_path``
-    (one row per batch id, beside the checkpoint): batch n reads the state of
-    the batch before it and writes its own, so a replayed batch recomputes the
-    same result.  Within a batch the scan is parallel (``late_events``).
+    (one row per batch, beside the checkpoint): batch n reads the state of the
+    batches before it and writes its own, so a replayed batch recomputes the
+    same result into a new attempt folder.  Within a batch the scan is
+    parallel (``late_events``).
     """
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
         carried = None
         if batch_id > 0 and _exists(spark, state_path):
-            before = (spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-                      .agg(F.max_by("running_max", "batch_id")).first()[0])
-            carried = before
+            carried = (read_batches(spark, state_path).where(F.col("batch_id") < batch_id)
+                       .agg(F.max_by("running_max", "batch_id")).first()[0])
         rows = batch.select("id", "ts").persist()
-        late_events(rows, carried).write.mode("overwrite").parquet(
-            f"{sink_path}/batch_id={batch_id}")
+        late_events(rows, carried).write.mode("errorifexists").parquet(
+            attempt_path(sink_path, batch_id))
         newest = rows.agg(F.max("ts")).first()[0]
         running = max([v for v in (carried, newest) if v is not None], default=None)
         spark.createDataFrame([(running,)], "running_max timestamp_ntz").write.mode(
-            "overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+            "errorifexists").parquet(attempt_path(state_path, batch_id))
         rows.unpersist()
 
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
@@ -229,7 +248,7 @@ def start_late_event_detection(stream: DataFrame, sink_path: str, state_path: st
 
 
 def late_event_rows(spark: SparkSession, sink_path: str) -> DataFrame:
-    return spark.read.parquet(sink_path).drop("batch_id")
+    return read_batches(spark, sink_path).drop("batch_id")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
