@@ -47,6 +47,13 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.incremental_extract(read_source_events(spark, data_dir), mark)
 
 
+def stage_incremental_batch(spark: SparkSession, data_dir: str, stage_dir: str) -> DataFrame:
+    """Write the next sync batch once to ``stage_dir`` (a new folder) and read it
+    back, so later steps reuse the staged rows instead of re-querying the source."""
+    incremental_extract(spark, data_dir).write.mode("errorifexists").parquet(stage_dir)
+    return spark.read.parquet(stage_dir)
+
+
 def sync_batch_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: how many source rows the next sync moves."""
     mark = sync.high_water_mark(read_bronze_events(spark, data_dir))
