@@ -1,6 +1,6 @@
 """Column expressions that read top-level fields out of JSON object text.
 
-Rules (the gold layer's contract with its readers):
+Rules every reader of the gold layer can rely on:
 
 * A field is NULL when the column is NULL, is not a well-formed JSON object
   (truncated text, the literal ``null``, an array, a bare string), lacks the

@@ -17,7 +17,8 @@ BRONZE_EVENTS = "events_rich_bronze"
 ACCOUNTS = "user_accounts_source"
 SYNC_SETTINGS = "sync_settings"
 
-# Lake names of the tables the jobs maintain.
+# Lake names of the tables the jobs maintain; the bronze namespace is the one
+# the configured syncs name as their target schema.
 LAKE_BRONZE = "ducklake_prod_ingestion.events_rich_bronze"
 LAKE_GOLD = "gold.events_rich_ml_gold"
 LAKE_FEATURES = "ml_datasets.features_for_knn_kmeans"
