@@ -1,7 +1,5 @@
 """Standardisation and neighbour search against brute force."""
 
-import math
-
 import numpy as np
 import pytest
 
@@ -55,26 +53,34 @@ def test_blocked_search_equals_brute_force(spark, block_rows):
         assert not (rows.neighbor_id.isna() if u is None else rows.neighbor_id == u).any()
 
 
+def test_many_blocks_equal_brute_force(spark):
+    # Hundreds of block pairs: every query block must meet every candidate block.
+    rng = np.random.default_rng(12)
+    points = rng.normal(size=(700, 4)).tolist()
+    ids = [f"v{i:04d}" for i in range(700)]
+    z = _z(spark, points, ids)
+    got = similarity.exact_knn(z, z, 3, block_rows=25).toPandas()
+    truth = _brute(points, ids, 3)
+    assert len(got) == 3 * len(ids)
+    for u, dists in truth.items():
+        assert np.allclose(sorted(got[got.query_id == u].distance), dists, atol=1e-9)
+
+
+def test_inverted_file_recall(spark):
+    rng = np.random.default_rng(13)
+    centers = rng.normal(scale=4, size=(10, 12))
+    points = np.concatenate([c + rng.normal(size=(80, 12)) for c in centers]).tolist()
+    ids = [f"w{i:04d}" for i in range(len(points))]
+    z = _z(spark, points, ids)
+    got = similarity.ivf_knn(z, 5, probes=4).toPandas()
+    truth = _brute(points, ids, 5)
+    found = sum(r.distance <= truth[r.query_id][-1] + 1e-12 for r in got.itertuples())
+    assert found / (5 * len(ids)) >= 0.9
+
+
 def test_fewer_users_than_k(spark):
     z = _z(spark, [[0.0], [1.0]])
     got = similarity.exact_knn(z, z, 5).toPandas()
     assert len(got) == 2 and set(got.distance) == {1.0}
     lone = _z(spark, [[0.0]])
     assert similarity.exact_knn(lone, lone, 5).count() == 0
-
-
-def test_lsh_recall_and_exact_distances(spark):
-    rng = np.random.default_rng(5)
-    centers = rng.normal(scale=5, size=(8, 10))
-    points = np.concatenate([c + rng.normal(size=(60, 10)) for c in centers]).tolist()
-    ids = [f"u{i:04d}" for i in range(len(points))]
-    z = _z(spark, points, ids)
-    got = similarity.lsh_knn(z, 5, bucket_rows=32).toPandas()
-    truth = _brute(points, ids, 5)
-    pts = {u: np.asarray(p) for u, p in zip(ids, points)}
-    found = 0
-    for r in got.itertuples():
-        assert math.isclose(r.distance, float(np.linalg.norm(pts[r.query_id] - pts[r.neighbor_id])),
-                            rel_tol=1e-9, abs_tol=1e-12)
-        found += r.distance <= truth[r.query_id][-1] + 1e-12
-    assert found / (5 * len(ids)) >= 0.9

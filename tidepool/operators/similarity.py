@@ -12,7 +12,7 @@ NumPy and emits only each query's ``k`` nearest candidates.  A window then
 keeps the best ``k`` per query.  The shuffle moves O(n * B) vectors and
 O(n * B * k) candidates -- never an n x n table -- and per-task memory is
 bounded by the block size, whatever the number of users.  Compute stays
-quadratic, which is what exact search costs; ``lsh_knn`` is the
+quadratic, which is what exact search costs; ``ivf_knn`` is the
 sub-quadratic approximate alternative for very large tables.
 
 Distances are Euclidean.  Candidates are preselected with the expansion
@@ -129,6 +129,11 @@ def _block_topk(k: int, exclude_self: bool):
     return run
 
 
+def _block_of(id_col: str, blocks):
+    """Hash block of an id, as int (the exploded block ids are ints too)."""
+    return F.pmod(F.xxhash64(id_col), blocks).cast("int")
+
+
 def exact_knn(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: bool = True,
               block_rows: int = 4096, id_col: str = "user_id", vec_col: str = "z") -> DataFrame:
     """Exact k nearest candidates of every query: (query_id, neighbor_id, distance, rank).
@@ -147,9 +152,10 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: b
             [], NEIGHBOR_SCHEMA + ", rank int")
     bq = max(1, math.ceil(n_q / block_rows))
     bc = max(1, math.ceil(n_c / block_rows))
-    q_blocks = q.select("id", "vec", F.pmod(F.xxhash64("id"), F.lit(bq)).alias("qb"),
+    # Block ids are ints on both sides: cogroup matches keys by value and type.
+    q_blocks = q.select("id", "vec", _block_of("id", F.lit(bq)).alias("qb"),
                         F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("cb"))
-    c_blocks = c.select("id", "vec", F.pmod(F.xxhash64("id"), F.lit(bc)).alias("cb"),
+    c_blocks = c.select("id", "vec", _block_of("id", F.lit(bc)).alias("cb"),
                         F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
     partial = (q_blocks.groupBy("qb", "cb")
                .cogroup(c_blocks.groupBy("qb", "cb"))
@@ -184,47 +190,82 @@ def knn_with_self(z: DataFrame, k: int = 5, block_rows: int = 4096) -> DataFrame
     return self_rows.unionByName(others.withColumn("rank", (F.col("rank") + 1).cast("int")))
 
 
-def lsh_knn(z: DataFrame, k: int = 5, tables: int = 12, bits: int | None = None,
-            bucket_rows: int = 256, block_rows: int = 4096, seed: int = 7) -> DataFrame:
-    """Approximate k nearest other users by random-hyperplane hashing.
+def _bucket_search(queries: DataFrame, candidates: DataFrame, k: int,
+                   block_rows: int) -> DataFrame:
+    """Exact top-k of each query among the candidates sharing its bucket.
 
-    Each of ``tables`` hash tables maps a vector to the signs of ``bits`` random
-    projections; users sharing a bucket in any table are compared exactly
-    (bucket pairs are blocked like ``exact_knn``, so a crowded bucket is
-    split over tasks, never truncated).  Work is about ``tables * n *
-    bucket_rows`` distances instead of ``n^2``.  Reported distances are exact;
-    only neighbours that never share a bucket can be missed.
+    ``queries`` and ``candidates`` hold (id, vec, bucket) with an int bucket.
+    A crowded bucket is cut into sub-blocks paired like ``exact_knn``, so no
+    bucket is ever truncated or handled by one task.  The sub-block count of
+    each bucket comes from one row per bucket (the caller bounds the number of
+    buckets), applied as a literal map.
     """
+    counts = candidates.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()
+    blocks = {int(r["bucket"]): max(1, math.ceil(r["n"] / block_rows)) for r in counts}
+    pairs = [x for b, nb in blocks.items() for x in (F.lit(b), F.lit(nb))]
+    nb_of = F.coalesce(F.element_at(F.create_map(*pairs), F.col("bucket")), F.lit(1)) \
+        if pairs else F.lit(1)
+    side_q = (queries.withColumn("nb", nb_of)
+              .select("id", "vec", "bucket", _block_of("id", F.col("nb")).alias("qb"),
+                      F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("cb")))
+    side_c = (candidates.withColumn("nb", nb_of)
+              .select(*[F.col(x).alias(x) for x in ("id", "vec", "bucket")],
+                      _block_of("id", F.col("nb")).alias("cb"),
+                      F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("qb")))
+    partial = (side_q.groupBy("bucket", "qb", "cb")
+               .cogroup(side_c.groupBy("bucket", "qb", "cb"))
+               .applyInPandas(_block_topk(k, True), NEIGHBOR_SCHEMA))
+    return top_k(partial, k)
+
+
+def _probe_lists(centers: np.ndarray, probes: int, chunk: int = 1024):
+    """mapInPandas task: each user's home list and its ``probes`` nearest lists."""
+    c_norm = (centers * centers).sum(axis=1)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x_all = np.stack(pdf["z"].to_numpy()).astype("float64")
+            nearest = []
+            for start in range(0, len(x_all), chunk):
+                x = x_all[start:start + chunk]
+                d2 = (x * x).sum(axis=1)[:, None] + c_norm[None, :] - 2.0 * (x @ centers.T)
+                nearest.append(np.argsort(d2, axis=1, kind="stable")[:, :probes])
+            order = np.concatenate(nearest)
+            yield pd.DataFrame({"id": pdf["user_id"], "vec": pdf["z"],
+                                "home": order[:, 0].astype("int32"),
+                                "probes": [row.astype("int32") for row in order]})
+
+    return run
+
+
+def ivf_knn(z: DataFrame, k: int = 5, lists: int | None = None, probes: int = 8,
+            block_rows: int = 4096, seed: int = 7) -> DataFrame:
+    """Approximate k nearest other users by an inverted-file search.
+
+    MLlib k-means splits the users into ``lists`` (about sqrt(n)) groups.
+    Every user is a candidate in its nearest group and is searched for in its
+    ``probes`` nearest groups, exactly, with the blocked pairing of
+    ``exact_knn``.  Work is about ``n * probes * n / lists`` distances
+    instead of ``n^2``; the ``lists`` centres (``lists`` x features numbers)
+    are the only data sent to the tasks.  Reported distances are exact; a
+    neighbour is missed only when it lives in none of the probed groups.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
     n = z.count()
-    dim = len(z.select("z").first()["z"]) if n else 0
     if n == 0:
         return z.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA + ", rank int")
-    if bits is None:
-        bits = max(1, int(round(math.log2(max(2.0, n / bucket_rows)))))
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, bits, dim))
-    bucket_cols = []
-    for t in range(tables):
-        code = F.lit(0).cast("long")
-        for b in range(bits):
-            proj = F.aggregate(F.zip_with(F.col("z"), F.array(*[F.lit(float(v)) for v in planes[t, b]]),
-                                          lambda x, y: x * y), F.lit(0.0), lambda a, v: a + v)
-            code = code * 2 + F.when(proj >= 0, 1).otherwise(0)
-        bucket_cols.append(F.struct(F.lit(t).alias("t"), code.alias("bucket")))
-    hashed = z.select(F.col("user_id").alias("id"), F.col("z").alias("vec"),
-                      F.explode(F.array(*bucket_cols)).alias("h"))
-    hashed = hashed.select("id", "vec", F.col("h.t").alias("t"), F.col("h.bucket").alias("bucket"))
-    sizes = hashed.groupBy("t", "bucket").agg(F.count(F.lit(1)).alias("size"))
-    # Sub-blocks per bucket so a crowded bucket is spread over several tasks.
-    with_blocks = hashed.join(sizes, ["t", "bucket"]).withColumn(
-        "nb", F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(block_rows))).cast("int"))
-    sub = F.pmod(F.xxhash64("id"), F.col("nb"))
-    side_q = with_blocks.select("id", "vec", "t", "bucket", sub.alias("qb"),
-                                F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("cb"))
-    side_c = with_blocks.select(*[F.col(c).alias(c) for c in ("id", "vec", "t", "bucket")],
-                                sub.alias("cb"),
-                                F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("qb"))
-    partial = (side_q.groupBy("t", "bucket", "qb", "cb")
-               .cogroup(side_c.groupBy("t", "bucket", "qb", "cb"))
-               .applyInPandas(_block_topk(k, True), NEIGHBOR_SCHEMA))
-    return top_k(partial, k)
+    lists = lists or max(1, int(round(math.sqrt(n))))
+    model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="v").fit(
+        z.select(array_to_vector("z").alias("v")))
+    centers = np.array([np.asarray(c, dtype="float64") for c in model.clusterCenters()])
+    # Both sides of the search read one evaluation of the assignment.
+    probed = z.select("user_id", "z").mapInPandas(
+        _probe_lists(centers, min(probes, len(centers))),
+        "id string, vec array<double>, home int, probes array<int>").persist()
+    candidates = probed.select("id", "vec", F.col("home").alias("bucket"))
+    queries = probed.select("id", "vec", F.explode("probes").alias("bucket"))
+    return _bucket_search(queries, candidates, k, block_rows)

@@ -183,9 +183,9 @@ def mutual_neighbors(spark: SparkSession, data_dir: str, as_of: date | str | Non
 
 def approx_knn_all(spark: SparkSession, data_dir: str, as_of: date | str | None = None,
                    k: int = 5) -> DataFrame:
-    """Approximate k nearest other users of every user (random-hyperplane LSH)."""
+    """Approximate k nearest other users of every user (inverted-file search)."""
     z = _z(spark, data_dir, as_of)
-    return similarity.lsh_knn(z, k).select(
+    return similarity.ivf_knn(z, k).select(
         F.col("query_id").alias("user_id"), "rank",
         F.col("neighbor_id").alias("neighbor_user"), "distance")
 
