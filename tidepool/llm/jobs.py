@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, chat, language, packing
+from tidepool.llm import bpe, chat, embedding_dedup, language, packing, vector_search, warc
+from tidepool.llm.storage import shared_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +70,22 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives, and list what is read back from them."""
+    folder = shared_folder(spark, "warc")
+    archives = warc.write_archives(_table(spark, data_dir, "pages"), f"{folder}/written")
+    index = warc.normalise_archives(archives, f"{folder}/normalised")
+    return warc.read_records(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings that are near duplicates of each other."""
+    return embedding_dedup.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth id."""
+    return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
