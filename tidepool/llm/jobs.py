@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, chat, embedding_dedup, language, packing, vector_search, warc
+from tidepool.llm import bpe, chat, embedding_dedup, language, packing, similar_texts, vector_search, warc
 from tidepool.llm.storage import shared_folder
 
 
@@ -89,3 +89,8 @@ def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth id."""
     return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their five-word shingles."""
+    return similar_texts.similar_documents(_table(spark, data_dir, "documents"))
