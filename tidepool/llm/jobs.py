@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, chat, embedding_dedup, language, packing, similar_texts, vector_search, warc
+from tidepool.llm import bpe, chat, embedding_dedup, language, lm_scoring, packing, similar_texts, vector_search, warc
 from tidepool.llm.storage import shared_folder
 
 
@@ -94,3 +94,8 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their five-word shingles."""
     return similar_texts.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of them is held out of the model."""
+    return lm_scoring.score_texts(_table(spark, data_dir, "documents"), id_remainder(7) == 2)
