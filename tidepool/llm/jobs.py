@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, chat, embedding_dedup, language, lm_scoring, packing, similar_texts, vector_search, warc
+from tidepool.llm import bpe, chat, embedding_dedup, language, line_dedup, lm_scoring, packing, similar_texts, vector_search, warc
 from tidepool.llm.storage import shared_folder
 
 
@@ -99,3 +99,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; a seventh of them is held out of the model."""
     return lm_scoring.score_texts(_table(spark, data_dir, "documents"), id_remainder(7) == 2)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without passages of 50 words or more that an earlier one has."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.delete_repeated_lines(docs)

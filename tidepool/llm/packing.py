@@ -108,7 +108,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: list[str], spread: int =
     within = F.row_number().over(Window.partitionBy("length", "_part").orderBy(*keys))
     ranked = (pieces.join(earlier, ["length", "_part"])
               .withColumn("_rank", F.col("_before") + within - 1)
-              .drop("_part", "_before"))
+              .select(*keys, *[c for c in pieces.columns if c not in (*keys, "_part")], "_rank"))
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
