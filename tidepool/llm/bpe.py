@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tidepool.llm.packing import text_slices
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 1_000_000
 _ENCODED_CHARS = 1_000_000
 
 
@@ -60,6 +61,7 @@ class Vocabulary:
                       if i in self.made or len(self.text_of.get(i, b"")) == 1}
         self.longest = max(map(len, self.id_of))
         self._fits: dict[tuple[int, int], bool] = {}
+        self.known: dict[str, list[int]] = {}
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their joined text is encoded.
@@ -88,9 +90,16 @@ class Vocabulary:
         self._fits[left, right] = apart
         return apart
 
-    def forget(self) -> None:
-        """Drop the remembered answers of ``fits``."""
-        self._fits.clear()
+    def learn(self, words: set[str]) -> dict[str, list[int]]:
+        """Token ids by word for at least these words; they are remembered for later calls."""
+        if len(self.known) > _REMEMBERED_WORDS:
+            self.known.clear()
+            self._fits.clear()
+        if not self.known:
+            self.known.update({s: [i] for s, i in self.special.items()})
+        for word, ids in self.encode_words(w.encode() for w in words.difference(self.known)):
+            self.known[word.decode()] = ids
+        return self.known
 
     def last_token(self, word: bytes, end: int, last: list[int]) -> int:
         """The last token of ``word[:end]``, given those of all shorter prefixes."""
@@ -125,6 +134,12 @@ class Vocabulary:
             before = word
 
 
+@lru_cache(maxsize=1)
+def shared_vocabulary(definition: str) -> Vocabulary:
+    """The vocabulary of a worker process, which keeps it from task to task."""
+    return Vocabulary(definition)
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and the token ids of each whole text, ``ids``.
 
@@ -136,27 +151,19 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(definition.value)
+        vocabulary = shared_vocabulary(definition.value)
         find = regex.compile(WORD_PATTERN).findall
         cut = regex.compile("|".join(f"({regex.escape(s)})" for s in vocabulary.special)) if vocabulary.special else None
-        special = {s: [i] for s, i in vocabulary.special.items()}
-        known: dict[str, list[int]] = {}
 
         def words_of(text: str) -> list[str]:
             if cut is None or not cut.search(text):
                 return find(text)
             parts = [p for p in cut.split(text) if p]
-            return list(chain.from_iterable([p] if p in special else find(p) for p in parts))
+            return list(chain.from_iterable([p] if p in vocabulary.special else find(p) for p in parts))
 
         for doc_ids, texts in text_slices(batches, _ENCODED_CHARS):
-            if len(known) > _REMEMBERED_WORDS:
-                known.clear()
-                vocabulary.forget()
-            known.update(special)
             split = [words_of(text) for text in texts]
-            new = set().union(*split).difference(known)
-            for word, ids in vocabulary.encode_words(w.encode() for w in new):
-                known[word.decode()] = ids
+            known = vocabulary.learn(set().union(*split))
             rows = [list(chain.from_iterable([known[w] for w in words])) for words in split]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc_ids, pa.int64()), pa.array(rows, schema.field(1).type)], schema=schema)
@@ -174,7 +181,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("text", pa.string())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = Vocabulary(definition.value).text_of
+        text_of = shared_vocabulary(definition.value).text_of
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)

@@ -43,8 +43,9 @@ def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
             return found if found is not None else suffixes.selectExpr("doc_id", "line AS start", "line AS end")
         # Lines that repeat over and over are copies of those just before them.
         above = F.lag("line").over(Window.partitionBy("doc_id", "name").orderBy("line"))
-        sources = F.array(F.col("first"), F.when(above.isNotNull(), F.struct("doc_id", above.alias("line"))))
-        later = (suffixes.select("doc_id", "line", "words", "run_words", F.explode(F.array_distinct(sources)).alias("from"))
+        sources = F.array(F.col("first"), F.when(F.col("above").isNotNull(), F.struct("doc_id", F.col("above").alias("line"))))
+        later = (suffixes.withColumn("above", above)
+                 .select("doc_id", "line", "words", "run_words", F.explode(F.array_distinct(sources)).alias("from"))
                  .where(place != F.col("from"))
                  .select("doc_id", "line", "words", "run_words", F.col("from.doc_id").alias("source"),
                          (F.col("line") - F.col("from.line")).alias("shift")))

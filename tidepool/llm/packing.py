@@ -13,6 +13,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.storage import stored
 
-# Words whose ids a task remembers, and characters it encodes at a time.
-_REMEMBERED_WORDS = 500_000
+# Words whose ids a worker remembers, and characters it encodes at a time.
+_REMEMBERED_WORDS = 1_000_000
 _ENCODED_CHARS = 1_000_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -124,6 +125,47 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: list[str], spread: int =
     return ranked.mapInPandas(place, f"{schema}, sequence_id long, offset long")
 
 
+class WordEncoder:
+    """Token ids of words between blanks, under a vocabulary that drops white space."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of each text, given as its words, as unsigned 32-bit numbers."""
+        if len(self.known) > _REMEMBERED_WORDS:
+            self.known.clear()
+        known = self.known
+        new = set().union(*texts).difference(known)
+        parts = {word: self._parts(word) for word in new}
+        bare = list(set().union(*parts.values()).difference(known))
+        for word, encoded in zip(bare, self.tokenizer.encode_batch_fast(bare, add_special_tokens=False)):
+            known[word] = array("I", encoded.ids).tobytes()
+        for word in new.difference(bare):
+            known[word] = b"".join([known[part] for part in parts[word]])
+        return [b"".join([known[word] for word in words]) for words in texts]
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """A plain word in lower case without the mark after it, and the mark; else the word.
+
+        The vocabulary knows no capitals and always parts letters from marks.
+        """
+        letters, mark = (word[:-1], (word[-1],)) if word[-1:] in (".", ",") else (word, ())
+        if not letters.isalpha():
+            return (word,)
+        return (letters.lower() if letters.isascii() else letters, *mark)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of a worker process, which keeps it from task to task."""
+    return WordEncoder(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
                  with_ids: bool = False) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity``.
@@ -131,8 +173,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     Each document gets ``end_id`` after its last token; a null text counts as
     empty, so every row gives at least one piece.  Only documents longer than
     ``capacity`` are cut.  Returns one row per piece: ``PIECE_SCHEMA`` and, on
-    request, the ids themselves.  The vocabulary drops white space, so words
-    between blanks are encoded once per task and remembered.
+    request, the ids themselves.  The vocabulary must be one that ``WordEncoder``
+    takes.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -143,21 +185,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     schema = pa.schema(fields)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        known: dict[str, bytes] = {}
+        encoder = word_encoder(vocabulary.value)
         end = array("I", [end_id]).tobytes()
         for doc_ids, texts in text_slices(batches, _ENCODED_CHARS):
-            split = [text.replace("\n", " ").split(" ") for text in texts]
-            if len(known) > _REMEMBERED_WORDS:
-                known.clear()
-            new = list(set().union(*split).difference(known))
-            for word, encoded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = array("I", encoded.ids).tobytes()
+            encoded = encoder.encode([text.replace("\n", " ").split(" ") for text in texts])
             rows = []
-            for doc_id, words in zip(doc_ids, split):
-                ids = b"".join([known[word] for word in words]) + end
+            for doc_id, ids in zip(doc_ids, encoded):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))

@@ -23,10 +23,12 @@ from tidepool.llm.components import connected_components
 from tidepool.llm.storage import stored
 from tidepool.llm.words import hashed_texts, mixed, shingle_sets
 
-# Tokens that a document and a group must share before the group is opened.
-SHARED_TOKENS = 3
+# One in so many of a document's tokens must be shared with a group to open it.
+SHARED_SHARE = 16
 # Shingles of a group that are compared in one task.
 GROUP_SHINGLES = 400_000
+# Rows of ids that are sent to every machine, about 30 bytes each.
+BROADCAST_ROWS = 500_000
 _COUNTED_SHINGLES = 2_000_000
 _COMMON_SHINGLES = 200_000
 
@@ -44,7 +46,7 @@ def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
     """
     def repeated(found: list[np.ndarray]) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(found), return_counts=True)
-        often = counts >= 4
+        often = counts >= 3
         return pa.RecordBatch.from_arrays(
             [pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], names=["token", "n"])
 
@@ -82,7 +84,7 @@ def document_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for doc_id, shingles in zip(ids, shingle_sets(hashes, ends, words)):
                 digest = [int(mixed(shingles + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2)]
                 overlap = least_overlap(len(shingles), percent)
-                shared = min(SHARED_TOKENS, overlap)
+                shared = min(1 + len(shingles) // SHARED_SHARE, overlap)
                 if len(frequent) and len(shingles):
                     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
                     weight = np.where(frequent[at] == shingles, counts[at], 0)
@@ -112,7 +114,11 @@ def _similar_in_groups(docs: DataFrame, asked: DataFrame, members: DataFrame, wo
     to_parts = asked.join(sizes, "group").select(
         F.col("query").alias("doc_id"), "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.lit(True).alias("is_query"))
-    roles = docs.select("doc_id", "text").join(in_part.union(to_parts), "doc_id")
+    roles = stored(in_part.union(to_parts), "compared-texts")
+    # Texts are shuffled only once where the list of those compared fits a broadcast.
+    if roles.count() <= BROADCAST_ROWS:
+        roles = F.broadcast(roles)
+    roles = docs.select("doc_id", "text").join(roles, "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         node, is_query, sets = [], table["is_query"].to_numpy(), []
@@ -151,14 +157,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     key = ["n_shingles", "sum1", "sum2"]
     signed = stored(document_signatures(docs, words, percent), "shingles")
     nodes = signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node"))
-    tokens = stored(signed.join(nodes.select("node"), F.col("doc_id") == F.col("node"))
-                    .select("node", "n_shingles", "shared", F.explode("tokens").alias("token")), "tokens")
+    tokens = (signed.join(nodes.select("node"), F.col("doc_id") == F.col("node"))
+              .select("node", "n_shingles", "shared", F.explode("tokens").alias("token")))
+    # Tokens of one document alone link it with nothing.
+    first = (tokens.groupBy("token").agg(F.min(F.struct("node", "shared")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("token", "first"))
+    tokens = stored(tokens.join(first, "token"), "shared-tokens")
 
     # Groups: each document joins the one that comes first among the holders of most
     # of its tokens, if the two are similar.
-    leaders = tokens.groupBy("token").agg(F.min("node").alias("group"), F.count("*").alias("n")).where("n > 1")
-    best = (tokens.join(leaders.select("token", "group"), "token").where("node <> `group`")
-            .groupBy("node", "group").agg(F.count("*").alias("n"), F.first("n_shingles").alias("n_shingles"))
+    best = (tokens.select("node", "n_shingles", "shared", F.col("first.node").alias("group"),
+                          F.col("first.shared").alias("group_shared")).where("node <> `group`")
+            .groupBy("node", "group").agg(F.count("*").alias("n"), F.first("n_shingles").alias("n_shingles"),
+                                          F.least(F.first("shared"), F.first("group_shared")).alias("least"))
+            .where("n >= least")
             .groupBy("node", "n_shingles").agg(F.max_by("group", F.struct("n", -F.col("group"))).alias("group")))
     best = stored(best, "nearest-leaders")
     asked = best.select(F.col("group").alias("query"), "group").distinct()
@@ -167,7 +179,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     # The matrix of tokens and groups, as far as groups share tokens.
     sizes = grouped.groupBy("component").count().select(F.col("component").alias("group"), F.col("count").alias("members"))
-    placed = (tokens.join(grouped, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    placed = (tokens.drop("first").join(grouped, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
               .join(sizes, "group", "left").withColumn("members", F.coalesce("members", F.lit(1))))
     placed = stored(placed, "grouped-tokens")
     matrix = placed.groupBy("token", "group").agg(F.min("shared").alias("group_shared"), F.first("members").alias("members"))
