@@ -12,7 +12,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tidepool.operators.sync import incremental_extract
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str,
@@ -45,7 +46,10 @@ def jdbc_scan(spark: SparkSession, url: str, table: str,
 
 def jdbc_extract_after(spark: SparkSession, url: str, table: str,
                        watermark_column: str, mark: datetime,
-                       properties: dict[str, str] | None = None) -> DataFrame:
-    """Rows with ``watermark_column`` strictly after ``mark``, filtered in the database."""
-    source = jdbc_scan(spark, url, table, properties)
-    return source.where(F.col(watermark_column) > F.lit(mark))
+                       properties: dict[str, str] | None = None, **partitioning) -> DataFrame:
+    """Rows with ``watermark_column`` strictly after ``mark``, filtered in the database.
+
+    ``partitioning`` are the range arguments of ``jdbc_scan``.
+    """
+    source = jdbc_scan(spark, url, table, properties, **partitioning)
+    return incremental_extract(source, mark, watermark_column)

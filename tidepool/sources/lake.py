@@ -7,10 +7,14 @@ either the previous snapshot or the complete new one:
 
 * ``replace`` writes the next snapshot; the old one stays readable until the
   new one is committed (one commit, never a half-written table).
-* ``append`` adds files to the current snapshot in one Spark job commit, so
-  existing rows are never rewritten.
-* ``add_columns`` widens the table by committing a zero-row file with the wider
-  schema; reads merge file schemas, so earlier rows read NULL in new columns.
+* ``append`` writes a folder of its own beside the snapshot, ``v00000001-00000001``
+  ..., so existing rows are never rewritten and a stopped append leaves nothing
+  that readers see.
+* ``add_columns`` widens the table by appending no rows with the wider schema;
+  reads merge file schemas, so earlier rows read NULL in new columns.
+
+Every write takes a number past all folders there are.  What a stopped run has left
+is never read and never in the way of the next run.
 
 Rows are always written with the table's column order, so merged file schemas
 keep that order.  Earlier snapshots are kept (time travel, rollback); removing
@@ -24,7 +28,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_SNAPSHOT = re.compile(r"^v(\d{8})$")
+# Snapshot number and, for appended rows, the number of the append.
+_FOLDER = re.compile(r"^v(\d{8})(?:-(\d{8}))?$")
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -34,21 +39,32 @@ def _hadoop(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
-def snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Committed snapshot numbers under ``folder`` (those with ``_SUCCESS``)."""
+def _folders(spark: SparkSession, folder: str) -> list[tuple[int, int, bool]]:
+    """Snapshot and append number (0 for the snapshot itself) of each folder, and
+    whether its write was committed."""
     fs, base = _hadoop(spark, folder)
     if not fs.exists(base):
         return []
     jvm = spark.sparkContext._jvm
     found = []
     for status in fs.listStatus(base):
-        match = _SNAPSHOT.match(status.getPath().getName())
-        if match and status.isDirectory() and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(match.group(1)))
+        match = _FOLDER.match(status.getPath().getName())
+        if match and status.isDirectory():
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(match.group(1)), int(match.group(2) or 0), done))
     return sorted(found)
 
 
+def _next_snapshot(spark: SparkSession, folder: str) -> str:
+    last = max((version for version, _, _ in _folders(spark, folder)), default=0)
+    return f"{folder.rstrip('/')}/v{last + 1:08d}"
+
+
+def snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Committed snapshot numbers under ``folder`` (those with ``_SUCCESS``)."""
+    return [version for version, part, done in _folders(spark, folder) if done and not part]
+
+
 def current_snapshot(spark: SparkSession, folder: str) -> str | None:
     versions = snapshot_versions(spark, folder)
     return f"{folder.rstrip('/')}/v{versions[-1]:08d}" if versions else None
@@ -64,21 +80,23 @@ def write_snapshot(spark: SparkSession, folder: str, df: DataFrame,
     from pyspark.sql import functions as F
     from pyspark.sql.observation import Observation
 
-    versions = snapshot_versions(spark, folder)
-    target = f"{folder.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):08d}"
+    target = _next_snapshot(spark, folder)
     out = df.coalesce(1) if single_file else df
-    observation = Observation(f"snapshot_{len(versions) + 1}")
+    observation = Observation(f"snapshot_{target[-8:]}")
     out.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
         "errorifexists").parquet(target)
     return int(observation.get["rows"])
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest committed snapshot of ``folder``."""
+    """The newest committed snapshot of ``folder`` with what was appended to it."""
     path = current_snapshot(spark, folder)
     if path is None:
         raise FileNotFoundError(f"no committed snapshot under {folder}")
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    current = int(path[-8:])
+    appended = [f"{path}-{part:08d}" for version, part, done in _folders(spark, folder)
+                if version == current and part and done]
+    return spark.read.option("mergeSchema", "true").parquet(path, *appended)
 
 
 class Lake:
@@ -130,7 +148,7 @@ class Lake:
             return False
         self.create_schema(_split(name)[0])
         empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("errorifexists").parquet(f"{self.table_path(name)}/v{1:08d}")
+        empty.write.mode("errorifexists").parquet(_next_snapshot(self.spark, self.table_path(name)))
         return True
 
     def replace(self, name: str, df: DataFrame, single_file: bool = False) -> DataFrame:
@@ -153,11 +171,13 @@ class Lake:
         Columns the table lacks are not written (use ``add_columns`` first to
         widen it); table columns missing from ``df`` are filled with NULL.
         """
+        self._append(name, align_to_schema(df, self.schema(name)))
+
+    def _append(self, name: str, df: DataFrame) -> None:
         path = self.current_path(name)
-        if path is None:
-            raise FileNotFoundError(f"lake table {name} does not exist under {self.root}")
-        aligned = align_to_schema(df, self.schema(name))
-        aligned.write.mode("append").parquet(path)
+        last = max(part for version, part, _ in _folders(self.spark, self.table_path(name))
+                   if version == int(path[-8:]))
+        df.write.mode("errorifexists").parquet(f"{path}-{last + 1:08d}")
 
     def add_columns(self, name: str, fields: list[T.StructField]) -> None:
         """Widen the table's schema by ``fields``; existing rows read NULL there."""
@@ -166,8 +186,7 @@ class Lake:
         current = self.schema(name)
         wider = T.StructType(list(current.fields) + [
             T.StructField(f.name, f.dataType, True) for f in fields])
-        self.spark.createDataFrame([], wider).write.mode("append").parquet(
-            self.current_path(name))
+        self._append(name, self.spark.createDataFrame([], wider))
 
 
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
