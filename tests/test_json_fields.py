@@ -24,10 +24,17 @@ def test_field_rules(spark):
         '{"page":" /Cart "}',                 # text kept exactly
         '{"page":"/a"} trailing',             # not a well-formed object
         None,
+        '{"page":"/a"}\n\t ',                 # white space around it is fine
+        '{"page":"/a"} }',                    # more than one object's text
+        '{"page":"/a"}{"page":"/b"}',
+        '{"page":"/a"},{"page":"/b"}',
+        "{'page':'/a'}",                      # not JSON quotes
+        '{"page":\'/a\'}',
     ]
     out = flatten.flatten_payload(_payloads(spark, texts)).orderBy("id").collect()
     pages = [r["payload_page"] for r in out]
-    assert pages == ["/a", None, None, None, None, None, '{"b":1}', " /Cart ", None, None]
+    assert pages == ["/a", None, None, None, None, None, '{"b":1}', " /Cart ", None, None,
+                     "/a", None, None, None, None, None]
 
 
 def test_numbers_round_half_away_and_reject_bad_text(spark):

@@ -62,12 +62,14 @@ def parse_stage(text: Column, keys: list[str], prefix: str) -> list[Column]:
     well-formed object) and ``<prefix>__s`` (struct of ``keys`` as text)."""
     struct = T.StructType([T.StructField(k, T.StringType()) for k in keys])
     return [F.json_object_keys(text).alias(f"{prefix}__keys"),
-            F.from_json(text, struct).alias(f"{prefix}__s")]
+            F.from_json(text, struct, {"allowSingleQuotes": "false"}).alias(f"{prefix}__s")]
 
 
 def is_object(text: Column, prefix: str) -> Column:
     """Second stage: whether the column held a well-formed JSON object."""
-    return F.col(f"{prefix}__keys").isNotNull() & F.rtrim(text).endswith("}")
+    # In brackets, text after the object is either malformed or a second item.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.col(f"{prefix}__keys").isNotNull() & alone & text.rlike(r'^\s*\{\s*["}]')
 
 
 def field_text(text: Column, key: str, prefix: str) -> Column:
