@@ -84,3 +84,14 @@ def test_fewer_users_than_k(spark):
     assert len(got) == 2 and set(got.distance) == {1.0}
     lone = _z(spark, [[0.0]])
     assert similarity.exact_knn(lone, lone, 5).count() == 0
+
+
+def test_near_equal_users_far_from_the_origin(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal(43)
+    vectors = 100 * vectors / np.linalg.norm(vectors) + 1e-6 * rng.standard_normal((400, 43))
+    z = spark.createDataFrame([(f"u{i}", v.tolist()) for i, v in enumerate(vectors)], "user_id string, z array<double>")
+    found = {r.query_id: r.distance for r in similarity.exact_knn(z, z, 1, block_rows=150).collect()}
+    distance = np.sqrt(((vectors[:, None] - vectors[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(distance, np.inf)
+    assert [found[f"u{i}"] for i in range(400)] == pytest.approx(distance.min(axis=1).tolist(), rel=1e-12)

@@ -15,9 +15,9 @@ bounded by the block size, whatever the number of users.  Compute stays
 quadratic, which is what exact search costs; ``ivf_knn`` is the
 sub-quadratic approximate alternative for very large tables.
 
-Distances are Euclidean.  Candidates are preselected with the expansion
-``|q|^2 + |c|^2 - 2 q.c`` and the selected ones are recomputed from the
-differences, so reported distances are exact to rounding.
+Distances are Euclidean.  The expansion ``|q|^2 + |c|^2 - 2 q.c`` sorts out
+candidates that are farther than the k-th by more than its rounding error; all
+others are recomputed from the differences, so the neighbours are exact.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 NEIGHBOR_SCHEMA = "query_id string, neighbor_id string, distance double"
 
-# Extra candidates preselected per query before exact recomputation.
-_MARGIN = 16
 _QUERY_CHUNK = 512
+# Pairs whose differences are held in memory at a time.
+_PAIR_CHUNK = 100_000
 
 
 def feature_columns(table: DataFrame, key: str = "user_id") -> list[str]:
@@ -99,7 +99,11 @@ def _block_topk(k: int, exclude_self: bool):
         q_ids = queries["id"].to_numpy(dtype=object)
         c_ids = candidates["id"].to_numpy(dtype=object)
         c_norm = (c_all * c_all).sum(axis=1)
-        pick = min(k + _MARGIN, len(c_all))
+        id_order = np.empty(len(c_ids), dtype="int64")
+        by_id = sorted(range(len(c_ids)), key=lambda i: (c_ids[i] is None, (c_ids[i] or "").encode()))
+        id_order[by_id] = np.arange(len(c_ids))
+        last = min(k, len(c_all)) - 1
+        rounding = 8 * (q_all.shape[1] + 4) * np.finfo("float64").eps
         parts = []
         for start in range(0, len(q_all), _QUERY_CHUNK):
             q = q_all[start:start + _QUERY_CHUNK]
@@ -107,23 +111,18 @@ def _block_topk(k: int, exclude_self: bool):
             d2 = (q * q).sum(axis=1)[:, None] + c_norm[None, :] - 2.0 * (q @ c_all.T)
             if exclude_self:
                 d2[ids[:, None] == c_ids[None, :]] = np.inf
-            if pick < len(c_all):
-                idx = np.argpartition(d2, pick - 1, axis=1)[:, :pick]
-            else:
-                idx = np.broadcast_to(np.arange(len(c_all)), (len(q), len(c_all)))
-            exact = np.sqrt(((q[:, None, :] - c_all[idx]) ** 2).sum(axis=2))
-            if exclude_self:
-                exact[ids[:, None] == c_ids[idx]] = np.inf
-            order = np.argsort(exact, axis=1, kind="stable")[:, :k]
-            rows = np.arange(len(q))[:, None]
-            best = idx[rows, order]
-            dist = exact[rows, order]
-            keep = np.isfinite(dist)
-            parts.append(pd.DataFrame({
-                "query_id": np.repeat(ids, order.shape[1])[keep.ravel()],
-                "neighbor_id": c_ids[best].ravel()[keep.ravel()],
-                "distance": dist.ravel()[keep.ravel()],
-            }))
+            kth = np.partition(d2, last, axis=1)[:, last]
+            slack = rounding * ((q * q).sum(axis=1) + c_norm.max())
+            row, col = np.nonzero((d2 <= (kth + slack)[:, None]) & np.isfinite(d2))
+            exact = np.concatenate([np.zeros(0)] + [
+                np.sqrt(((q[row[i:i + _PAIR_CHUNK]] - c_all[col[i:i + _PAIR_CHUNK]]) ** 2).sum(axis=1))
+                for i in range(0, len(row), _PAIR_CHUNK)])
+            # Equal distances go by id, as in the final ranking; a missing id comes last.
+            order = np.lexsort((id_order[col], exact, row))
+            row, col, exact = row[order], col[order], exact[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            parts.append(pd.DataFrame({"query_id": ids[row[best]], "neighbor_id": c_ids[col[best]],
+                                       "distance": exact[best]}))
         return pd.concat(parts, ignore_index=True) if parts else empty
 
     return run

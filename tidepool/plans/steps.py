@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.json_fields import JSON_COLUMNS, field_text
 from tidepool.functions.numeric import mean_double, round2
 from tidepool.operators import flatten, metrics
-from tidepool.plans.jobs import as_of_date, gold_frame, spread_small_input
+from tidepool.plans.jobs import as_of_date, gold_frame
 from tidepool.sources.tables import read_bronze_events
 
 _NUMERIC_FIELDS = [f"{c}_{k}" for c, fields in JSON_COLUMNS.items() for k, t in fields if t != "string"]
@@ -26,7 +26,7 @@ _NUMERIC_FIELDS = [f"{c}_{k}" for c, fields in JSON_COLUMNS.items() for k, t in
 def json_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id`` and the text of all 17 JSON fields before any cast (first value
     of a repeated key; NULL unless the column is a well-formed object)."""
-    bronze = spread_small_input(read_bronze_events(spark, data_dir))
+    bronze = read_bronze_events(spark, data_dir)
     parsed = flatten._parsed(bronze, JSON_COLUMNS, ["id"])
     return parsed.select("id", *[field_text(F.col(c), k, c).alias(f"{c}_{k}")
                                  for c, fields in JSON_COLUMNS.items() for k, _ in fields])
