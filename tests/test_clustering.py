@@ -33,6 +33,39 @@ def test_each_user_nearest_its_own_cluster_mean(spark):
     assert sorted(np.bincount(labels, minlength=5)) == [40] * 5
 
 
+def _restarted(points, k, restarts, rng):
+    """Lowest cost of plain k-means runs from k-means++ seeds."""
+    best = np.inf
+    for _ in range(restarts):
+        centers = points[rng.integers(len(points))][None]
+        while len(centers) < k:
+            d2 = ((points[:, None] - centers) ** 2).sum(-1).min(1)
+            centers = np.vstack([centers, points[rng.choice(len(points), p=d2 / d2.sum())]])
+        labels = None
+        while True:
+            d2 = ((points[:, None] - centers) ** 2).sum(-1)
+            if labels is not None and (labels == d2.argmin(1)).all():
+                break
+            labels = d2.argmin(1)
+            centers = np.array([points[labels == i].mean(0) if (labels == i).any() else centers[i] for i in range(k)])
+        best = min(best, d2.min(1).sum())
+    return best
+
+
+def test_cost_is_as_low_as_that_of_plain_restarts(spark):
+    rng = np.random.default_rng(5)
+    points = rng.standard_t(3, size=(400, 6))
+    fitted = clustering.kmeans_many(_z(spark, points), [2, 7])
+    for k, result in fitted.items():
+        assert len(result.centers) == k
+        assert result.cost <= 1.01 * _restarted(points, k, 10, rng)
+
+
+def test_fewer_distinct_users_than_clusters(spark):
+    fitted = clustering.kmeans(_z(spark, [[1.0], [1.0], [5.0]]), k=3, restarts=2)
+    assert fitted.cost == 0
+
+
 def test_pca_matches_eigh_up_to_sign(spark):
     rng = np.random.default_rng(2)
     pts = rng.normal(size=(200, 5)) @ rng.normal(size=(5, 5))

@@ -200,7 +200,7 @@ def _clusters(z: DataFrame, k: int = 5) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, as_of: date | str | None = None,
                     k: int = 5) -> DataFrame:
-    """Each user's k-means cluster (best of ten restarts, polished)."""
+    """Each user's k-means cluster (best of many restarts, polished)."""
     return _clusters(_z(spark, data_dir, as_of), k).select("user_id", "cluster")
 
 
@@ -265,7 +265,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str, as_of: date | str | Non
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, as_of: date | str | None = None,
-                 ks=range(2, 11), restarts: int = 10) -> DataFrame:
+                 ks=range(2, 11), restarts: int = 50) -> DataFrame:
     """Clustering cost for each cluster count, to choose k."""
     z = _z(spark, data_dir, as_of)
     fitted = clustering.kmeans_many(z, [int(k) for k in ks], restarts)
