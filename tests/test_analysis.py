@@ -64,3 +64,14 @@ def test_positions_follow_code_point_order(spark, monkeypatch):
     ordered = sorted(u for u in ids if u is not None) + [None]
     assert got == {0: ordered[0], 10: ordered[10], 25: ordered[25]}
     assert similarity.feature_columns(table) == ["x"]
+
+
+def test_saved_cluster_model_scores_other_users(spark, tmp_path):
+    fields = "user_id string, events int, spend double, constant int"
+    fitted = spark.createDataFrame([("a", 0, 0.0, 1), ("b", 2, 0.0, 1), ("c", 10, 8.0, 1), ("d", 12, 8.0, 1)], fields)
+    analysis.fit_cluster_model(fitted, f"file://{tmp_path}/model", k=2)
+    # Means 6 and 4, deviations of the square root of 26 and 4; "e" lies on one cluster's mean.
+    others = spark.createDataFrame([("e", 1, 0.0, 7), ("f", 11, 12.0, 1)], fields)
+    got = {r["user_id"]: r for r in analysis.assign_with_model(others, f"file://{tmp_path}/model").collect()}
+    assert abs(got["e"]["distance"]) < 1e-9 and abs(got["f"]["distance"] - 1) < 1e-9
+    assert {got["e"]["cluster"], got["f"]["cluster"]} == {0, 1}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import clustering, features, flatten, similarity, sync
 from tidepool.plans.jobs import as_of_date, feature_table_frame
+from tidepool.session import checkpoint_root
 from tidepool.sources.lake import read_snapshot, write_snapshot
 from tidepool.sources.tables import read_bronze_events, read_source_events
 
@@ -300,27 +301,47 @@ def tier_imputation_knn(spark: SparkSession, data_dir: str, as_of: date | str |
                        (-F.col("b.neg_votes")).cast("int").alias("votes"))
 
 
+def fit_cluster_model(table: DataFrame, folder: str, k: int = 5) -> None:
+    """Fit scaling and clusters on a feature table and save them as the newest model.
+
+    The model in ``folder`` has a row per feature: mean, deviation and, in the order
+    of clusters, the scaled coordinate of every cluster mean.
+    """
+    stats = similarity.scaling_stats(table)
+    z = similarity.apply_scaling(table, stats).persist()
+    centers = clustering.kmeans(z, k).centers
+    z.unpersist()
+    rows = [(i, *stat, [center[i] for center in centers]) for i, stat in enumerate(stats)]
+    write_snapshot(table.sparkSession, folder, table.sparkSession.createDataFrame(
+        rows, "position int, feature string, mean double, deviation double, centers array<double>"))
+
+
+def assign_with_model(table: DataFrame, folder: str) -> DataFrame:
+    """(user_id, cluster, distance) of a feature table's users under the newest saved model."""
+    model = read_snapshot(table.sparkSession, folder).orderBy("position").collect()
+    z = similarity.apply_scaling(table, [(r["feature"], r["mean"], r["deviation"]) for r in model])
+    return clustering.assign_clusters(z, [list(c) for c in zip(*(r["centers"] for r in model))])
+
+
 def kmeans_assign_new_users(spark: SparkSession, data_dir: str, as_of: date | str | None = None,
-                            k: int = 5) -> DataFrame:
+                            k: int = 5, model_folder: str | None = None) -> DataFrame:
     """Score users first seen in the next sync batch against the fitted model.
 
-    The scaler (means, deviations) and the k cluster means are fitted on the
-    lake copy's feature table and kept as plain numbers; the new users'
-    features come from the batch rows alone.
+    The scaler and the k cluster means are fitted on the lake copy's feature table
+    and saved in ``model_folder``, by default under the shared checkpoint folder;
+    ``assign_with_model`` scores later batches from there.  The new users' features
+    come from the batch rows alone.
     """
     as_of = as_of_date(as_of)
-    table = _table(spark, data_dir, as_of)
-    stats = similarity.scaling_stats(table)
-    z = similarity.apply_scaling(table, stats).persist()
-    fitted = clustering.kmeans(z, k)
+    model_folder = model_folder or f"{checkpoint_root(spark)}/user-cluster-model"
+    fit_cluster_model(_table(spark, data_dir, as_of), model_folder, k)
     copy = read_bronze_events(spark, data_dir)
     mark = sync.high_water_mark(copy)
     batch = sync.incremental_extract(read_source_events(spark, data_dir), mark)
     known = copy.select("user_id").distinct()
     new_rows = batch.join(known, batch["user_id"].eqNullSafe(known["user_id"]), "left_anti")
     new_table = features.user_feature_table(flatten.gold_events(new_rows), as_of)
-    new_z = similarity.apply_scaling(new_table, stats)
-    return clustering.assign_clusters(new_z, fitted.centers)
+    return assign_with_model(new_table, model_folder)
 
 
 # -- projection ---------------------------------------------------------------
