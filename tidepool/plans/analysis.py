@@ -266,7 +266,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str, as_of: date | str | Non
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, as_of: date | str | None = None,
-                 ks=range(2, 11), restarts: int = 50) -> DataFrame:
+                 ks=range(2, 11), restarts: int = 20) -> DataFrame:
     """Clustering cost for each cluster count, to choose k."""
     z = _z(spark, data_dir, as_of)
     fitted = clustering.kmeans_many(z, [int(k) for k in ks], restarts)
