@@ -90,6 +90,17 @@ def test_packing_keeps_every_token_in_full_sequences(spark):
     assert packing.pack_documents(docs_of(spark, []), path).count() == 0
 
 
+def test_word_ids_equal_library():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    known, library = packing.WordIds(definition), Tokenizer.from_str(definition)
+    # Made-up words with capitals, marks, contractions, control strings and characters that change when normalised.
+    words = ("", "Naïve***", "ÉTÉ,", "don't", "it's.", "'S", "a<|endoftext|>", "İx", "ẞa", "\u212b", "\u212a", "x²", "a_b",
+             "\u1100\u1161", "e\u0301a", "a\u0338", "=\u0338", "ΑΣ", "ŉa", "Ǆ", "12a", "१२", "a\tb", "Ⅷ.", "µm,", "ªº")
+    for word in words:
+        assert np.frombuffer(known[word], np.uint32).tolist() == library.encode(word, add_special_tokens=False).ids, word
+
+
 def test_plan_uses_every_length_and_fills_bins():
     rng = random.Random(3)
     counts = {length: rng.randint(1, 40) for length in rng.sample(range(1, 101), 60)}

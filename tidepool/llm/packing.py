@@ -9,7 +9,7 @@ then finds its place from its number among the pieces of its length.
 
 from __future__ import annotations
 
-import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -20,12 +20,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from tidepool.llm.bpe import byte_characters
 from tidepool.llm.storage import stored
+from tidepool.llm.texts import text_slices
 
 # Words whose ids a worker remembers, and characters it encodes at a time.
 _REMEMBERED_WORDS = 1_000_000
 _ENCODED_CHARS = 1_000_000
+# Letters up to U+024F, which have no other composed form, and letters with ASCII marks after them.
+_LATIN_WORD = re.compile("[A-Za-z\u00AA\u00B5\u00BA\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
+_MARKED_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -125,45 +131,39 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: list[str], spread: int =
     return ranked.mapInPandas(place, f"{schema}, sequence_id long, offset long")
 
 
-class WordEncoder:
-    """Token ids of words between blanks, under a vocabulary that drops white space."""
+class WordIds(dict):
+    """Token ids of words between blanks as unsigned 32-bit numbers, worked out when first asked for.
+
+    The vocabulary must be one that drops white space, knows no capitals, and parts
+    letters from marks and words from each other.
+    """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of each text, given as its words, as unsigned 32-bit numbers."""
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = set().union(*texts).difference(known)
-        parts = {word: self._parts(word) for word in new}
-        bare = list(set().union(*parts.values()).difference(known))
-        for word, encoded in zip(bare, self.tokenizer.encode_batch_fast(bare, add_special_tokens=False)):
-            known[word] = array("I", encoded.ids).tobytes()
-        for word in new.difference(bare):
-            known[word] = b"".join([known[part] for part in parts[word]])
-        return [b"".join([known[word] for word in words]) for words in texts]
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """A plain word in lower case without the mark after it, and the mark; else the word.
-
-        The vocabulary knows no capitals and always parts letters from marks.
-        """
-        letters, mark = (word[:-1], (word[-1],)) if word[-1:] in (".", ",") else (word, ())
-        if not letters.isalpha():
-            return (word,)
-        return (letters.lower() if letters.isascii() else letters, *mark)
+        self.merges = self.tokenizer.model
+        self.character = {byte: char for char, byte in byte_characters().items()}
+
+    def __missing__(self, word: str) -> bytes:
+        small, parts = word.lower(), _MARKED_WORD.fullmatch(word)
+        if parts and parts[1].isalpha():
+            ids = self[parts[1]] + self[parts[2]]
+        elif not _LATIN_WORD.fullmatch(small):
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif small != word:
+            ids = self[small]
+        else:
+            # Nothing to normalise or to part, so only merging is left.
+            as_bytes = word if word.isascii() else word.encode().decode("latin-1").translate(self.character)
+            ids = array("I", [token.id for token in self.merges.tokenize(as_bytes)]).tobytes()
+        self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
-    """The encoder of a worker process, which keeps it from task to task."""
-    return WordEncoder(definition)
+def word_ids(definition: str) -> WordIds:
+    """The words of a worker process, which keeps them from task to task."""
+    return WordIds(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
@@ -173,8 +173,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     Each document gets ``end_id`` after its last token; a null text counts as
     empty, so every row gives at least one piece.  Only documents longer than
     ``capacity`` are cut.  Returns one row per piece: ``PIECE_SCHEMA`` and, on
-    request, the ids themselves.  The vocabulary must be one that ``WordEncoder``
-    takes.
+    request, the ids themselves.  The vocabulary must be one that ``WordIds`` takes.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -185,13 +184,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     schema = pa.schema(fields)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(vocabulary.value)
+        known = word_ids(vocabulary.value)
         end = array("I", [end_id]).tobytes()
         for doc_ids, texts in text_slices(batches, _ENCODED_CHARS):
-            encoded = encoder.encode([text.replace("\n", " ").split(" ") for text in texts])
+            if len(known) > _REMEMBERED_WORDS:
+                known.clear()
             rows = []
-            for doc_id, ids in zip(doc_ids, encoded):
-                ids += end
+            for doc_id, text in zip(doc_ids, texts):
+                ids = b"".join(map(known.__getitem__, text.replace("\n", " ").split(" "))) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
@@ -203,21 +203,6 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
         encode, PIECE_SCHEMA + (", ids array<int>" if with_ids else ""))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[list, list[str]]]:
-    """Ids and texts of the (id, text) rows in slices of about ``chars`` characters; null is empty."""
-    for batch in batches:
-        ids, texts, size = [], [], 0
-        for key, text in zip(batch.column(0), batch.column(1)):
-            ids.append(key.as_py())
-            texts.append(text.as_py() or "")
-            size += len(texts[-1])
-            if size >= chars:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-        if ids:
-            yield ids, texts
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
                    with_ids: bool = False) -> DataFrame:
     """Tokenise whole documents and pack them: ``token_pieces`` with their places.

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tidepool.llm.packing import text_slices
+from tidepool.llm.texts import text_slices
 
 _PIECE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
