@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.packing import text_slices
+from tidepool.llm.texts import text_slices
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -25,36 +26,64 @@ _REMEMBERED_WORDS = 400_000
 
 @dataclass
 class LanguageModel:
-    """Log frequency of words and of character n-grams in each language."""
+    """Log frequency of words and of character n-grams in each language.
+
+    ``words`` and ``grams`` name rows of ``frequencies``; its last row is for what is unknown.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    frequencies: np.ndarray
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log frequency of the word in each language, or of its longest known n-grams."""
+    def evidence(self, word: str) -> list[int]:
+        """The row of the word or, if it is unseen, those of its longest known n-grams."""
         known = self.words.get(word)
         if known is not None:
-            return known
+            return [known]
         marked = f"^{word}$"
         for size in range(LONGEST_GRAM, 0, -1):
-            found = [self.grams[g] for i in range(len(marked) - size + 1)
-                     if (g := marked[i:i + size]) in self.grams]
+            found = [row for i in range(len(marked) - size + 1)
+                     if (row := self.grams.get(marked[i:i + size])) is not None]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return found
+        return [len(self.frequencies) - 1]
+
+
+class SeenWords(dict):
+    """Numbers words when they are first asked for; ``scores`` has a row for each once settled."""
+
+    def __init__(self, model: LanguageModel):
+        super().__init__()
+        self.model = model
+        self.scores = np.zeros((0, len(model.languages)), np.float32)
+        self.new: list[list[int]] = []
 
+    def __missing__(self, word: str) -> int:
+        self.new.append(self.model.evidence(word))
+        self[word] = number = len(self)
+        return number
 
-def _log_frequencies(counts: DataFrame, key: str, limit: int, languages: list[str]) -> dict[str, np.ndarray]:
-    """The ``limit`` most frequent keys with their smoothed log frequency per language."""
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    per_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}")
-                    for i, lang in enumerate(languages)]
-    rows = (counts.groupBy(key).agg(F.sum("n").alias("total"), *per_language)
-            .orderBy(F.desc("total"), key).limit(limit).collect())
-    size = np.array([totals.get(lang, 0) for lang in languages], dtype=float)
-    return {r[0]: (np.log(np.array(r[2:], dtype=float) + 0.5) - np.log(size + 0.5 * limit)).astype(np.float32)
-            for r in rows}
+    def settle(self) -> None:
+        """Score the new words by the mean of their evidence."""
+        if self.new:
+            sizes = np.array([len(rows) for rows in self.new])
+            rows = np.fromiter(chain.from_iterable(self.new), np.int64, sizes.sum())
+            sums = np.add.reduceat(self.model.frequencies[rows], np.cumsum(sizes) - sizes)
+            self.scores = np.concatenate([self.scores, sums / sizes[:, None].astype(np.float32)])
+            self.new = []
+
+
+def _log_frequencies(counts: DataFrame, limit: int) -> tuple[list[str], np.ndarray]:
+    """The ``limit`` most frequent keys and their smoothed log frequency per language.
+
+    ``counts`` has a key and then its count in each language.
+    """
+    key, *languages = counts.columns
+    size = np.array(counts.agg(*[F.sum(c) for c in languages]).first(), dtype=float)
+    rows = counts.orderBy(F.desc(sum(F.col(c) for c in languages)), key).limit(limit).collect()
+    found = np.array([r[1:] for r in rows], dtype=float).reshape(len(rows), len(languages))
+    return [r[0] for r in rows], np.log(found + 0.5) - np.log(size + 0.5 * limit)
 
 
 def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 50_000,
@@ -73,17 +102,27 @@ def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: i
     words = (labelled.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n"))).persist()
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
+    if not languages:
+        words.unpersist()
+        return LanguageModel([], {}, {}, np.zeros((1, 0), np.float32))
+    by_word = words.groupBy("word").agg(*[
+        F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)])
+    counts = by_word.columns[1:]
     marked = F.concat(F.lit("^"), F.col("word"), F.lit("$"))
-    pieces = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.lit(LONGEST_GRAM)),
-        lambda size: F.transform(
-            F.filter(F.sequence(F.lit(1), F.length(marked)), lambda at: at + size - 1 <= F.length(marked)),
-            lambda at: F.substring(marked, at, size))))
-    grams = words.select("lang", "n", F.explode(pieces).alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    model = LanguageModel(languages, _log_frequencies(words, "word", max_words, languages),
-                          _log_frequencies(grams, "gram", max_grams, languages))
+    # Pieces that start near the end of a word come out shorter than asked for, and go.
+    grams = (by_word.select(marked.alias("word"), *counts, F.explode(F.sequence(F.lit(1), F.length(marked))).alias("at"))
+             .select(*counts, F.posexplode(F.array(*[F.substring("word", F.col("at"), F.lit(size))
+                                                     for size in range(1, LONGEST_GRAM + 1)])).alias("longer", "gram"))
+             .where(F.length("gram") == F.col("longer") + 1)
+             .groupBy("gram").agg(*[F.sum(c).alias(c) for c in counts])).persist()
+    known_words, of_words = _log_frequencies(by_word, max_words)
+    known_grams, of_grams = _log_frequencies(grams, max_grams)
+    grams.unpersist()
     words.unpersist()
-    return model
+    unknown = np.zeros((1, len(languages)))
+    return LanguageModel(languages, {word: row for row, word in enumerate(known_words)},
+                         {gram: row for row, gram in enumerate(known_grams, len(known_words))},
+                         np.concatenate([of_words, of_grams, unknown]).astype(np.float32))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -99,24 +138,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
         find = re.compile(r"[^\W\d_]+").findall
-        row_of: dict[str, int] = {}
-        table = np.zeros((1 << 16, max(1, len(learned.languages))), np.float32)
+        seen = SeenWords(learned)
         for doc_ids, texts in text_slices(batches, 1_000_000):
-            if len(row_of) > _REMEMBERED_WORDS:
-                row_of.clear()
+            if len(seen) > _REMEMBERED_WORDS:
+                seen = SeenWords(learned)
+            numbers = [np.fromiter(map(seen.__getitem__, find(text.lower())), np.int64) for text in texts]
+            seen.settle()
             predicted, scores = [], []
-            for text in texts:
-                words = find(text.lower())
-                for word in set(words).difference(row_of):
-                    if len(row_of) == len(table):
-                        table = np.concatenate([table, np.zeros_like(table)])
-                    table[len(row_of)] = learned.word_scores(word) if learned.languages else 0
-                    row_of[word] = len(row_of)
-                if not learned.languages or not any(c.isalpha() for word in words for c in word):
+            for text, words in zip(texts, numbers):
+                if not learned.languages or not any(map(str.isalpha, text)):
                     predicted.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                sums = table[[row_of[word] for word in words]].sum(axis=0, dtype=np.float64)
+                sums = seen.scores[words].sum(axis=0, dtype=np.float64)
                 best = int(sums.argmax())
                 predicted.append(learned.languages[best])
                 scores.append(float(1 / np.exp(sums - sums[best]).sum()))
