@@ -161,6 +161,37 @@ def test_repeated_lines_go_but_for_the_first(spark):
     assert line_dedup.delete_repeated_lines(docs_of(spark, [])).count() == 0
 
 
+def test_passage_goes_though_an_earlier_document_has_part_of_it(spark):
+    a, b, c, d, e, x = (" ".join(f"{name}{k}" for k in range(11)) for name in "abcdex")
+    texts = ["\n".join(lines) for lines in ([a, b, c, d, x], [a, b, c, d, e], [a, b, c, d, e])]
+    rows = {r.doc_id: r for r in line_dedup.delete_repeated_lines(docs_of(spark, texts)).collect()}
+    assert [(rows[i].text, rows[i].deleted) for i in range(3)] == [(texts[0], 0), (texts[1], 0), ("", 5)]
+
+
+def test_deleted_lines_equal_brute_force(spark):
+    rng = random.Random(11)
+    passages = [[" ".join(rng.choice("abc") for _ in range(rng.choice([0, 0, 1, 3, 8]))) for _ in range(12)] for _ in range(6)]
+    texts = []
+    for _ in range(60):
+        lines = [line for _ in range(rng.randint(1, 3)) for line in rng.choice(passages)[rng.randint(0, 4):rng.randint(6, 12)]]
+        lines[rng.randrange(len(lines))] = rng.choice(["", "a", "b c"])
+        texts.append("\n".join(lines))
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if sum(len(line.split()) for line in run) >= 12:
+                    if run in seen:
+                        gone.update(range(start, end))
+                    seen.add(run)
+        expected[i] = ("\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone))
+    rows = line_dedup.delete_repeated_lines(docs_of(spark, texts), min_words=12).collect()
+    assert {r.doc_id: (r.text, r.deleted) for r in rows} == expected
+    assert 0 < sum(n for _, n in expected.values()) < sum(text.count("\n") + 1 for text in texts)
+
+
 def test_scores_add_up(spark):
     texts = invented_texts()
     held = {i for i in range(len(texts)) if i % 5 == 0}

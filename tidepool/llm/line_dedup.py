@@ -1,18 +1,17 @@
 """Delete passages of whole lines that an earlier document, or place, already has.
 
-The suffixes of all documents, as sequences of line ids, are put in classes by
-prefix doubling: suffixes that begin with the same 2^k lines have one name at step k,
-which the next step makes of the names of two neighbouring halves.  Suffixes alone in
-their class drop out.  A class is an interval of the suffix array whose longest common
-prefix is at least 2^k lines; suffixes next to each other that each repeat one
-place's successive suffixes make up a maximal repeated run.
+A long run repeats an earlier place exactly if all short runs in it do, so only the
+shortest runs with enough words are compared: the one that starts at each line and the
+one that ends there.  Runs are named by prefix doubling: the 2^k lines from each line on
+have one name at step k, which the next step makes of the names of two neighbouring
+halves.  Two such names that overlap cover a run of any length.
 
 Everything here is a DataFrame expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.storage import stored
@@ -25,43 +24,62 @@ def document_lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", "line", F.xxhash64("text").alias("name"), words.alias("words")))
 
 
+def shortest_runs(lines: DataFrame, min_words: int, starting: Column, ending: Column) -> DataFrame:
+    """The shortest runs of ``min_words`` words or more from each line on and up to each line.
+
+    ``lines`` has doc_id, line, and the words before it and until its end.  Returns
+    doc_id, start, end (exclusive), ``starting`` of the first line and ``ending`` of the
+    last.  No run is there twice.
+    """
+    document = Window.partitionBy("doc_id")
+    down = document.orderBy("before").rangeBetween(Window.unboundedPreceding, min_words - 1)
+    up = document.orderBy(F.desc("until")).rangeBetween(Window.unboundedPreceding, min_words - 1)
+    first, last = F.struct("line", "before", starting.alias("names")), F.struct("line", "until", ending.alias("names"))
+    ends = (lines.select("doc_id", "before", "until", first.alias("first"), last.alias("last"))
+            .withColumn("lowest", F.max("last").over(down)).withColumn("highest", F.min("first").over(up)))
+    from_here = F.when(F.col("lowest.until") - F.col("before") >= min_words, F.struct("first", F.col("lowest").alias("last")))
+    # Without its last line, a run up to here has too few words if it is also the shortest from its first line on.
+    up_to_here = F.when(F.col("before") - F.col("highest.before") >= min_words, F.struct(F.col("highest").alias("first"), "last"))
+    return (ends.select("doc_id", F.explode(F.array_compact(F.array(from_here, up_to_here))).alias("run"))
+            .select("doc_id", F.col("run.first.line").alias("start"), (F.col("run.last.line") + 1).alias("end"),
+                    F.col("run.first.names").alias("starting"), F.col("run.last.names").alias("ending")))
+
+
+def named_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """doc_id, start, end (exclusive) and name of the shortest runs; equal runs have equal names."""
+    in_order = Window.partitionBy("doc_id").orderBy("line")
+    lines = stored(lines, "lines").withColumn("until", F.sum("words").over(in_order))
+    lines = lines.withColumn("before", F.col("until") - F.col("words"))
+    nothing = F.lit(0)
+    longest = shortest_runs(lines, min_words, nothing, nothing).agg(F.max(F.col("end") - F.col("start"))).first()[0] or 1
+    names = ["name"]
+    while 2 ** len(names) <= longest:
+        half = F.lead(names[-1], 2 ** (len(names) - 1)).over(in_order)
+        lines = lines.withColumn(f"name_{len(names)}", F.xxhash64(names[-1], half))
+        names.append(f"name_{len(names)}")
+    ending = F.array(*[F.lag(name, 2 ** k - 1).over(in_order) for k, name in enumerate(names)])
+    lines = lines.withColumn("starting", F.array(*names)).withColumn("ending", ending)
+    size = F.col("end") - F.col("start")
+    step = F.length(F.bin(size)) - 1
+    return shortest_runs(lines, min_words, F.col("starting"), F.col("ending")).select(
+        "doc_id", "start", "end", F.xxhash64(size, F.get("starting", step), F.get("ending", step)).alias("name"))
+
+
 def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """doc_id, start and end (exclusive) of line runs that occur earlier.
+    """doc_id, start and end (exclusive) of line runs that repeat earlier places.
 
-    ``lines`` is as ``document_lines`` gives it.  The earliest place by doc_id and line
-    keeps its run.  Runs may overlap; each has ``min_words`` words or more.
+    ``lines`` is as ``document_lines`` gives it.  Of equal runs of ``min_words`` words or
+    more, the earliest by doc_id and line stays.  Runs that overlap or touch are one.
     """
-    place = F.struct("doc_id", "line")
-    # run_words are those of the 2^k lines from here on.
-    suffixes = lines.select("doc_id", "line", "name", "words", F.col("words").alias("run_words"))
-    length, found = 1, None
-    while True:
-        classes = (suffixes.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("members"))
-                   .where("members > 1").select("name", "first"))
-        suffixes = stored(suffixes.join(classes, "name"), "repeated-suffixes")
-        if suffixes.isEmpty():
-            return found if found is not None else suffixes.selectExpr("doc_id", "line AS start", "line AS end")
-        # Lines that repeat over and over are copies of those just before them.
-        above = F.lag("line").over(Window.partitionBy("doc_id", "name").orderBy("line"))
-        sources = F.array(F.col("first"), F.when(F.col("above").isNotNull(), F.struct("doc_id", F.col("above").alias("line"))))
-        later = (suffixes.withColumn("above", above)
-                 .select("doc_id", "line", "words", "run_words", F.explode(F.array_distinct(sources)).alias("from"))
-                 .where(place != F.col("from"))
-                 .select("doc_id", "line", "words", "run_words", F.col("from.doc_id").alias("source"),
-                         (F.col("line") - F.col("from.line")).alias("shift")))
-        nth = F.row_number().over(Window.partitionBy("doc_id", "source", "shift").orderBy("line"))
-        last = F.max(F.struct("line", (F.col("run_words") - F.col("words")).alias("rest")))
-        runs = (later.withColumn("run", F.col("line") - nth).groupBy("doc_id", "source", "shift", "run")
-                .agg(F.min("line").alias("start"), last.alias("last"), F.sum("words").alias("total"))
-                .where(F.col("total") + F.col("last.rest") >= min_words)
-                .select("doc_id", "start", (F.col("last.line") + length).alias("end")))
-        found = runs if found is None else found.union(runs)
-        half = suffixes.select("doc_id", (F.col("line") - length).alias("line"), F.col("name").alias("next"),
-                               F.col("run_words").alias("next_words"))
-        suffixes = suffixes.join(half, ["doc_id", "line"]).select(
-            "doc_id", "line", F.xxhash64("name", "next").alias("name"), "words",
-            (F.col("run_words") + F.col("next_words")).alias("run_words"))
-        length *= 2
+    runs = stored(named_runs(lines, min_words), "runs")
+    place = F.struct("doc_id", "start")
+    kept = runs.groupBy("name").agg(F.min(place).alias("kept"), F.count("*").alias("members")).where("members > 1")
+    later = runs.join(kept.select("name", "kept"), "name").where(place != F.col("kept"))
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    above = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.select("doc_id", "start", "end", (F.col("start") > above).cast("int").alias("apart"))
+    return (apart.withColumn("group", F.sum(F.coalesce("apart", F.lit(0))).over(in_order)).groupBy("doc_id", "group")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("group"))
 
 
 def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -74,9 +92,12 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     columns are kept.
     """
     runs = repeated_runs(document_lines(docs), min_words)
-    spans = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_runs"))
+    spans = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_runs"))
     lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda _, at: ~F.exists("_runs", lambda r: (r["start"] <= at) & (at < r["end"])))
+    # What stays lies between the end of one run and the start of the next.
+    ends, starts = F.concat(F.array(F.lit(0)), "_runs.end"), F.concat("_runs.start", F.array(F.size(lines)))
+    between = lambda all_lines: F.flatten(F.zip_with(ends, starts, lambda a, b: F.slice(all_lines, a + 1, b - a)))
+    kept = F.transform(F.array(lines), between)[0]
     kept = F.when(F.col("_runs").isNull(), lines).otherwise(kept)
     cleaned = (docs.join(spans, "doc_id", "left").withColumn("_kept", kept)
                .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
