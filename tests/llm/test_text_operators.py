@@ -211,8 +211,11 @@ def test_scores_add_up(spark):
     assert lm_scoring.score_texts(docs_of(spark, ["a b"]), F.lit(True)).first().score == 0
 
 
-def test_pairs_are_weighed_by_class_of_context(spark):
-    texts = ["a b a c a b", "b a", "c c a b", "b", "d e f f", "a b", "a new b", "new", "e d a", ""]
+@pytest.mark.parametrize("rare", [0, 110_000])
+def test_pairs_are_weighed_by_class_of_context(spark, rare):
+    # However many words there are, those that occur once are a class of their own.
+    texts = ["a b a c a b", "b a", "c c a b", "b", " ".join(["d e f f", *(f"w{i} w{i // 2}" for i in range(rare))]),
+             "a b", "a new b", "new", "e d a w109999 a", ""]
     rows = lm_scoring.score_texts(docs_of(spark, texts), F.col("doc_id") >= 5).collect()
     tokens = [[*text.split(), None] for text in texts]
     words = Counter(t for said in tokens[:5] for t in said)

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,25 +27,29 @@ from tidepool.llm.words import hashed_texts, mixed
 
 CHUNK_WORDS = 1_500_000
 RANGE_KEYS = 4_000_000
-# Contexts whose frequency class is known; all others are one class.
-FREQUENT_WORDS = 100_000
 CLASSES = 65
 END = mixed(np.array([1], np.uint64))[0]
 
 CHUNK_SCHEMA = "chunk long, doc_ids array<bigint>, held_out array<boolean>, ends array<int>, words binary, tokens binary"
-ANSWER_SCHEMA = ("chunk long, pairs boolean, part int, totals binary, stats array<bigint>, "
-                 "frequent array<bigint>, frequency array<bigint>")
+ASK_SCHEMA = "chunk long, part int, keys binary, counts binary, classes binary"
+ANSWER_SCHEMA = "chunk long, pairs boolean, part int, totals binary, stats array<bigint>, contexts array<bigint>"
 
 
 def packed(values: np.ndarray) -> bytes:
-    """The numbers byte by byte, all lowest bytes first, so that small ones compress."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """The numbers byte by byte, all lowest bytes first, as far as any has more than zeros.
+
+    The first byte says how many bytes each number has.
+    """
+    used = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([used]) + values.view(np.uint8).reshape(len(values), values.itemsize)[:, :used].T.tobytes()
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
     """The numbers that ``packed`` wrote."""
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    used = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((used.shape[1], np.dtype(kind).itemsize), np.uint8)
+    values[:, :data[0]] = used.T
+    return values.view(kind).ravel()
 
 
 def packed_keys(keys: np.ndarray) -> bytes:
@@ -100,81 +105,96 @@ class Chunk:
         """How often each word occurs in texts to learn from."""
         return np.bincount(self.tokens[self.learn], minlength=len(self.words))
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens that follow another; distinct pairs, where each first ends, and the pair of each such token."""
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens that follow another; distinct pairs, and the pair of each such token."""
         inside = np.ones(len(self.tokens), bool)
         inside[np.concatenate([[0], self.ends[:-1]])] = False
         second = np.flatnonzero(inside)
         words = self.words[self.tokens]
         keys = mixed(words[second - 1] * np.uint64(0x9E3779B97F4A7C15) + words[second])
-        distinct, first, number = np.unique(keys, return_index=True, return_inverse=True)
-        return second, distinct, second[first], number
+        return second, *np.unique(keys, return_inverse=True)
+
 
+def frequency_class(counts: np.ndarray) -> np.ndarray:
+    """The number of binary digits of each count."""
+    return np.frexp(counts.astype(float))[1].astype(np.uint8)
 
-def frequency_class(words: np.ndarray, frequent: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """The number of binary digits of each word's count, or 0 for words not listed."""
-    if not len(frequent):
-        return np.zeros(len(words), np.uint8)
-    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    digits = np.frexp(frequency[at].astype(float))[1]
-    return np.where(frequent[at] == words, digits, 0).astype(np.uint8)
 
+def joined_totals(answers: pa.Table) -> np.ndarray:
+    """The corpus-wide counts of all of a chunk's keys, in their order."""
+    rows = sorted(answers.select(["part", "totals"]).to_pylist(), key=lambda r: r["part"])
+    return np.concatenate([unpacked(r["totals"], np.int64) for r in rows])
 
-def _total_counts(chunks: DataFrame, parts: int, frequent: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
-    """For each chunk, the corpus-wide counts of its words or, given frequent words, its pairs.
+
+def _total_counts(chunks: DataFrame, parts: int, words: DataFrame | None = None) -> DataFrame:
+    """For each chunk, the corpus-wide counts of its words or, given those as ``words``, its pairs.
 
     ``totals`` follow the order of the chunk's distinct keys.  One row of each part
     also has ``stats``: of words how many distinct ones occur, how many once and
     twice, and how many tokens there are; of pairs how many occur once by the class
-    of their first word.
+    of their first word.  With words it has ``contexts`` too, the tokens of each class
+    that another can follow.
     """
-    pairs = frequent is not None
-    shared = chunks.sparkSession.sparkContext.broadcast(frequent)
+    pairs = words is not None
     bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
     asks = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
                       ("classes", pa.binary())])
     answers = pa.schema([("chunk", pa.int64()), ("pairs", pa.bool_()), ("part", pa.int32()), ("totals", pa.binary()),
-                         *((c, pa.list_(pa.int64())) for c in ("stats", "frequent", "frequency"))])
+                         *((c, pa.list_(pa.int64())) for c in ("stats", "contexts"))])
+
+    def by_part(chunk: int, keys: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> list[pa.Array]:
+        cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+        rows = [(chunk, part, packed_keys(keys[a:b]), packed(counts[a:b].astype(np.uint32)), classes[a:b].tobytes())
+                for part, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        return [pa.array(c, f.type) for c, f in zip(zip(*rows), asks)]
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 chunk = Chunk(row)
-                if pairs:
-                    second, keys, first_at, number = chunk.pairs()
-                    counts = np.bincount(number[chunk.learn[second]], minlength=len(keys))
-                    classes = frequency_class(chunk.words, *shared.value)[chunk.tokens[first_at - 1]]
-                else:
-                    keys, counts = chunk.words, chunk.word_counts()
-                    classes = np.zeros(len(keys), np.uint8)
-                cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
-                rows = [(row["chunk"], part, packed_keys(keys[a:b]), packed(counts[a:b].astype(np.uint32)), classes[a:b].tobytes())
-                        for part, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), asks)], schema=asks)
+                columns = by_part(row["chunk"], chunk.words, chunk.word_counts(), np.zeros(len(chunk.words), np.uint8))
+                yield pa.RecordBatch.from_arrays(columns, schema=asks)
+
+    def ask_pairs(numbered: pa.Table, totals: pa.Table) -> pa.Table:
+        row = numbered.to_pylist()[0]
+        chunk = Chunk(row)
+        second, keys, number = chunk.pairs()
+        counts = np.bincount(number[chunk.learn[second]], minlength=len(keys))
+        classes = np.zeros(len(keys), np.uint8)
+        classes[number] = frequency_class(joined_totals(totals))[chunk.tokens[second - 1]]
+        return pa.Table.from_arrays(by_part(row["chunk"], keys, counts, classes), schema=asks)
 
     def add_up(table: pa.Table) -> pa.Table:
-        asked = [unpacked_keys(k) for k in table["keys"].to_pylist()]
-        keys, first, number = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
-        counts = np.concatenate([unpacked(c, np.uint32) for c in table["counts"].to_pylist()])
-        totals = np.bincount(number, counts, len(keys)).astype(np.int64)
-        often = np.zeros(0, np.int64)
+        asked = [unpacked_keys(k.as_py()) for k in table["keys"]]
+        ends = np.cumsum([len(k) for k in asked])
+        asked = np.concatenate(asked)
+        keys, number = np.unique(asked, return_inverse=True)
+        del asked
+        totals = np.zeros(len(keys), np.int64)
+        for counts, some in zip(table["counts"], np.split(number, ends[:-1])):
+            # No chunk asks for a key twice.
+            totals[some] += unpacked(counts.as_py(), np.uint32)
+        contexts = np.zeros(CLASSES, np.int64)
         if pairs:
-            classes = np.frombuffer(b"".join(table["classes"].to_pylist()), np.uint8)[first]
+            classes = np.zeros(len(keys), np.uint8)
+            classes[number] = np.frombuffer(b"".join(table["classes"].to_pylist()), np.uint8)
             stats = np.bincount(classes[totals == 1], minlength=CLASSES)
         else:
             stats = np.array([(totals > 0).sum(), (totals == 1).sum(), (totals == 2).sum(), totals.sum()])
-            often = np.argsort(-totals, kind="stable")[:FREQUENT_WORDS // parts]
-        ends = np.cumsum([len(k) for k in asked])[:-1]
-        rows = len(asked)
+            np.add.at(contexts, frequency_class(totals), totals * (keys != END))
+        rows = len(ends)
         empty = [None] * (rows - 1)
         columns = [table["chunk"].to_pylist(), [pairs] * rows, table["part"].to_pylist(),
-                   [packed(t) for t in np.split(totals[number], ends)], [stats, *empty],
-                   [keys[often].view(np.int64), *empty], [totals[often], *empty]]
+                   [packed(totals[some]) for some in np.split(number, ends[:-1])], [stats, *empty], [contexts, *empty]]
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, answers)], schema=answers)
 
-    return stored(chunks.mapInArrow(ask, "chunk long, part int, keys binary, counts binary, classes binary")
-                  .groupBy("part").applyInArrow(add_up, ANSWER_SCHEMA), "n-gram-counts")
+    if pairs:
+        known = words.select("chunk", "part", "totals").groupBy("chunk")
+        asked = chunks.groupBy("chunk").cogroup(known).applyInArrow(ask_pairs, ASK_SCHEMA)
+    else:
+        asked = chunks.mapInArrow(ask_words, ASK_SCHEMA)
+    return stored(asked.groupBy("part").applyInArrow(add_up, ANSWER_SCHEMA), "n-gram-counts")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -195,30 +215,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         return docs.sparkSession.createDataFrame([], result)
     parts = max(32, tokens // RANGE_KEYS)
 
-    words = _total_counts(chunks, parts, None)
-    found = words.where("stats IS NOT NULL").select("stats", "frequent", "frequency").toArrow()
-    distinct, once, twice, total = np.sum(found["stats"].to_pylist(), axis=0).tolist()
-    frequent = found["frequent"].combine_chunks().flatten().to_numpy().view(np.uint64)
-    frequency = found["frequency"].combine_chunks().flatten().to_numpy()
-    order = np.argsort(frequent)
-    frequent, frequency = frequent[order], frequency[order]
-    pairs = _total_counts(chunks, parts, (frequent, frequency))
+    words = _total_counts(chunks, parts)
+    found = words.where("stats IS NOT NULL").select("stats", "contexts").collect()
+    distinct, once, twice, total = np.sum([r.stats for r in found], axis=0).tolist()
+    context = np.sum([r.contexts for r in found], axis=0)
+    pairs = _total_counts(chunks, parts, words)
 
     # A class's price of failing is the share of its pairs that occur only once:
     # so often does a pair turn up that wasn't seen before.
     single = np.sum([r[0] for r in pairs.where("stats IS NOT NULL").select("stats").collect()], axis=0)
-    digits = frequency_class(frequent, frequent, frequency)
-    context = np.bincount(digits, frequency * (frequent != END), CLASSES)
-    context[0] = total - frequency.sum()
     failing = np.minimum((single + 1) / (context + 2), 1)
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, frequency, failing))
 
     def score(numbered: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(numbered.to_pylist()[0])
-        rows = sorted(answers.select(["pairs", "part", "totals"]).to_pylist(), key=lambda r: (r["pairs"], r["part"]))
-        count, pair_count = (np.concatenate([unpacked(r["totals"], np.int64) for r in rows if r["pairs"] == p])
-                             for p in (False, True))
+        of_pairs = answers["pairs"]
+        count, pair_count = joined_totals(answers.filter(pc.invert(of_pairs))), joined_totals(answers.filter(of_pairs))
         if total:
             base = np.log10((count + 1) / (total + distinct + 1))
             alone = np.where(count > 0, count - discount, discount * distinct) / total
@@ -226,10 +238,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             base, alone = np.zeros(len(count)), np.ones(len(count))
         weight = np.log10(alone)[chunk.tokens]
         # The state that a token is read in is the word before it, if that was learned.
-        second, _, _, pair = chunk.pairs()
+        second, _, pair = chunk.pairs()
         before = chunk.tokens[second - 1]
         second, pair, before = (x[count[before] > 0] for x in (second, pair, before))
-        price = shared.value[2][frequency_class(chunk.words, *shared.value[:2])][before]
+        price = failing[frequency_class(count)][before]
         weight[second] = np.log10((1 - price) * pair_count[pair] / count[before] + price * alone[chunk.tokens[second]])
 
         starts = np.concatenate([[0], chunk.ends[:-1]])
