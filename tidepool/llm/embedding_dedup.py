@@ -1,10 +1,12 @@
 """Find near-duplicate embeddings by counting collisions of one-dimensional projections.
 
-Near vectors stay near in almost every projection.  Vectors are sorted along many
+Near vectors stay near in almost every projection.  Vectors are projected on many
 random directions; a pair collides where one lies in the window around the other,
 and pairs that collide often enough are verified by their cosine.  So that this
 never compares everything with everything, it runs within cells of vectors on the
-same side of a few random planes, several times over with other planes.
+same side of a few random planes, several times over with other planes.  Within a
+cell, the projections of every pair are compared: a window holds so much of the cell
+that sorting would spare little.
 """
 
 from __future__ import annotations
