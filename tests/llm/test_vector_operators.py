@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidepool.llm import embedding_dedup, vector_search
+from tidepool.llm import embedding_dedup, vector_search, vectors
 
 SCHEMA = "vec_id long, embedding array<float>, cell string"
 
@@ -33,6 +33,12 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_sample_has_its_share_of_equal_vectors(spark):
+    table = spark.range(4000).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("embedding"))
+    assert 100 < len(vectors.sample_matrix(table, 200, 4000)) < 300
+    assert vectors.sample_matrix(table.where("vec_id = 5"), 1, 10**9).tolist() == [[1.0, 2.0]]
+
+
 def test_search_finds_most_neighbours_in_order(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 64)
     x, table = made_vectors(spark)

@@ -25,10 +25,14 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def sample_matrix(vectors: DataFrame, rows: int, total: int) -> np.ndarray:
-    """About ``rows`` of ``total`` vectors, chosen by a hash of their values."""
+    """About ``rows`` of ``total`` vectors, chosen by a hash of vec_id, so that copies are chosen apart."""
+    chosen = vectors
     if total > rows:
-        vectors = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(2**31)) < int(rows / total * 2**31))
-    return matrix(vectors.select("embedding").toArrow()["embedding"])
+        chosen = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(2**31)) < int(rows / total * 2**31))
+    found = chosen.select("embedding").toArrow()["embedding"]
+    if not len(found):
+        found = vectors.select("embedding").limit(rows).toArrow()["embedding"]
+    return matrix(found)
 
 
 def with_field(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
