@@ -263,6 +263,18 @@ def test_conversations_read_back(spark, budget):
     assert chat.format_conversations(table.limit(0)).count() == 0
 
 
+def test_long_system_turn_is_in_every_window(spark):
+    # Made-up turns.
+    rule = "be kind " * 60
+    turns = [(1, 0, "system", rule)] + [(1, t, ("assistant", "user")[t % 2], f"said {t}") for t in range(1, 40)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.read_windows(chat.format_conversations(table, budget=100, history=20)).orderBy("tokens_before").collect()
+    assert 2 < len(windows) < 30
+    assert all(w.text.startswith(f"<|turn|>system<|text|>{rule}<|end|>") for w in windows)
+    assert [(t.role, t.text) for w in windows for t in w.turns] == [t[2:] for t in turns]
+    assert [t for w in windows for t in w.targets] == [t[3] for t in turns if t[2] == "assistant"]
+
+
 def test_archives_read_back(spark, scratch):
     pages = [(5, "http://a/é b", "<p>x</p>"), (3, None, "<p>x</p>"), (4, "u\r\nWARC-Type: fake", "\r\n\r\nWARC/1.1\r\n"),
              (8, "u", None), (9, "u", ""), (10, "u", "é" * 100_000)]

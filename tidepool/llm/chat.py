@@ -49,8 +49,8 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     text, repeated (how many turns at its start an earlier window has had), and
     loss (start and length of every target in characters).  A window holds at most
     ``budget`` tokens as ``tokens`` counts them.  Only a turn that is too long by
-    itself runs over: turns are never cut.  A system turn of over half the budget
-    is not repeated.
+    itself runs over, and windows that repeat a system turn of over half the budget:
+    turns are never cut.
     """
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     base = (turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
@@ -70,9 +70,10 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
               .withColumn("end", F.col("tokens_before") + F.sum("size").over(within))
               .withColumn("nth", F.col("turns_before") + F.count("*").over(within) - 1))
 
-    opening = (F.col("nth") == 0) & (F.col("role") == "system") & (F.col("size") <= budget // 2)
+    opening = (F.col("nth") == 0) & (F.col("role") == "system")
     system = placed.where(opening).select("conv_id", F.col("text").alias("system_text"), F.col("size").alias("system_size"))
-    room = F.lit(budget - history) - F.coalesce("system_size", F.lit(0))
+    # A longer system turn leaves as much room as one of half the budget, so that it isn't repeated for every turn.
+    room = F.lit(budget - history) - F.least(F.coalesce("system_size", F.lit(0)), F.lit(budget // 2))
     long_stretch = budget * _SEGMENT_BUDGETS
     segments = (placed.withColumn("segment", F.floor((F.col("end") - F.col("size")) / long_stretch))
                 .groupBy("conv_id", "segment")
