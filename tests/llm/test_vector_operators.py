@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidepool.llm import embedding_dedup, vector_search, vectors
+from tidepool.llm import embedding_dedup, vector_search, vectors, whitening
 
 SCHEMA = "vec_id long, embedding array<float>, cell string"
 
@@ -55,3 +55,41 @@ def test_search_finds_most_neighbours_in_order(spark, monkeypatch):
     assert vector_search.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
     few = vector_search.nearest_vectors(table.where("vec_id < 3"), F.lit(True))
     assert few.count() == 6
+
+
+def test_whitening_equals_eigenvectors(spark):
+    rng = np.random.default_rng(3)
+    made = rng.standard_normal((300, 6)) @ rng.standard_normal((6, 6))
+    made[:, 5] = made[:, 0]
+    made[100:140] = made[100]
+    odd = [None, [float("nan")] * 6, [1.0] * 5 + [None], [], [float("inf")] * 6]
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(made)] + [(900 + i, v, "x") for i, v in enumerate(odd)]
+    vecs = whitening.whole_numbers(spark.createDataFrame(rows, "vec_id long, embedding array<double>, x string"))
+    model = whitening.fit_whitening(vecs, 16)
+    x = np.floor(64 * made).astype(int) + 1_000_000
+    fit = np.unique(x, axis=0)
+    centred = fit - fit.mean(axis=0)
+    values, axes = np.linalg.eigh(centred.T @ centred / len(fit))
+    values, axes = values[:0:-1], axes[:, :0:-1]
+    assert model.rows == len(fit) and model.sums == fit.sum(axis=0).tolist()
+    assert np.allclose(model.variance, values, rtol=1e-9) and np.allclose(np.abs(model.components @ axes), np.eye(5), atol=1e-6)
+    assert model.identity_error < 1e-9 and abs(model.explained.sum() - 1) < 1e-9
+    found = {r.vec_id: r for r in whitening.whiten(vecs, model).collect()}
+    assert sorted(found) == list(range(300))
+    expected = (x - fit.mean(axis=0)) @ axes / np.sqrt(values)
+    for i, row in found.items():
+        assert np.allclose(np.abs(row.whitened), np.abs(expected[i]), atol=1e-6)
+        assert int(row.deviation) == sum((len(fit) * int(a) - s) ** 2 for a, s in zip(x[i], model.sums))
+
+
+def test_whitening_of_few_or_large_vectors(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [3e9, 2.0])], "vec_id long, embedding array<double>")
+    one = whitening.whole_numbers(table.where("vec_id < 3"))
+    model = whitening.fit_whitening(one, 16)
+    assert model.rows == 1 and not len(model.variance)
+    assert [(r.whitened, r.deviation) for r in whitening.whiten(one, model).collect()] == [([], 0)] * 2
+    two = whitening.whole_numbers(table)
+    model = whitening.fit_whitening(two, 16)
+    apart = 64 * (3_000_000_000 - 1)
+    assert {int(r.deviation) for r in whitening.whiten(two, model).collect()} == {apart ** 2}
+    assert whitening.fit_whitening(whitening.whole_numbers(table.limit(0)), 16) is None

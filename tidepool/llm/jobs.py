@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, chat, embedding_dedup, language, line_dedup, lm_scoring, packing, similar_texts, vector_search, warc
+from tidepool.llm import bpe, chat, embedding_dedup, language, line_dedup, lm_scoring, packing, piece_bpe, similar_texts, vector_search, warc, whitening
 from tidepool.llm.storage import shared_folder
 
 
@@ -66,12 +66,23 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
     encoded = bpe.encode_texts(_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_ids(encoded, vocabulary).select(
+    return _token_digests(bpe.decode_ids(encoded, vocabulary))
+
+
+def _token_digests(decoded: DataFrame) -> DataFrame:
+    return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = piece_bpe.encode_texts(_table(spark, data_dir, "documents"), model)
+    return _token_digests(piece_bpe.decode_ids(encoded, model))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, normalise the archives, and list what is read back from them."""
     folder = shared_folder(spark, "warc")
@@ -105,3 +116,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages of 50 words or more that an earlier one has."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.delete_repeated_lines(docs)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, one row each."""
+    vectors = whitening.whole_numbers(_table(spark, data_dir, "embeddings"))
+    model = whitening.fit_whitening(vectors, components=16)
+    columns = ["vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"]
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (whitening.whiten(vectors, model)
+            .select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("*", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
+                    F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+            .select(columns))
