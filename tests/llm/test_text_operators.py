@@ -113,15 +113,23 @@ def test_languages_are_told_apart(spark):
     said = {"aa": "lo mi sa tu re", "bb": "krz wsz prt glk dmn"}
     rng = random.Random(5)
     labelled = [(" ".join(rng.choice(said[lang].split()) for _ in range(20)), lang) for lang in said for _ in range(20)]
-    model = language.fit_languages(spark.createDataFrame([*labelled, (None, "aa"), ("lo", None)], "text string, lang string"))
+    rows = [(i, *row) for i, row in enumerate([*labelled, (None, "aa"), ("lo", None)])]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     texts = ["lo sa tu", "wsz krz glk", "wszkrz", "misalo", None, "", "12 ² !", "lo " * 50_000]
     found = {r.doc_id: r for r in language.identify_languages(docs_of(spark, texts), model).collect()}
     assert [found[i].lang_pred for i in range(8)] == ["aa", "bb", "bb", "aa", "und", "und", "und", "aa"]
     assert all(0 <= r.score <= 1 for r in found.values())
-    nothing = language.fit_languages(spark.createDataFrame([], "text string, lang string"))
+    nothing = language.fit_languages(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert language.identify_languages(docs_of(spark, ["lo"]), nothing).first().lang_pred == "und"
 
 
+def test_languages_are_learned_from_many_copies_of_few_texts(spark):
+    rows = [(i, "lo mi sa" if i % 2 else "krz wsz prt", "aa" if i % 2 else "bb") for i in range(1000)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_documents=50)
+    found = language.identify_languages(docs_of(spark, ["sa mi", "prt krz"]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {0: "aa", 1: "bb"}
+
+
 def test_similar_documents_equal_brute_force(spark):
     texts = invented_texts()
     sets, component = {}, {i: i for i in range(len(texts))}

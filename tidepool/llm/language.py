@@ -74,31 +74,27 @@ class SeenWords(dict):
             self.new = []
 
 
-def _log_frequencies(counts: DataFrame, limit: int) -> tuple[list[str], np.ndarray]:
-    """The ``limit`` most frequent keys and their smoothed log frequency per language.
+def _log_frequencies(counts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All keys and their smoothed log frequency per language.
 
     ``counts`` has a key and then its count in each language.
     """
-    key, *languages = counts.columns
-    size = np.array(counts.agg(*[F.sum(c) for c in languages]).first(), dtype=float)
-    rows = counts.orderBy(F.desc(sum(F.col(c) for c in languages)), key).limit(limit).collect()
-    found = np.array([r[1:] for r in rows], dtype=float).reshape(len(rows), len(languages))
-    return [r[0] for r in rows], np.log(found + 0.5) - np.log(size + 0.5 * limit)
+    table = counts.toArrow()
+    found = np.array([column.to_numpy() for column in table.columns[1:]], dtype=float).T
+    return table.column(0).to_pylist(), np.log(found + 0.5) - np.log(found.sum(axis=0) + 0.5 * len(found))
 
 
-def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 50_000,
-                  max_grams: int = 100_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, max_documents: int = 5_000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows where neither is null.
 
-    About ``max_documents`` rows are used, chosen by a hash of their text, and the
-    model keeps the most frequent ``max_words`` words and ``max_grams`` n-grams, so
-    its size doesn't depend on that of the table.
+    About ``max_documents`` rows are used, chosen by a hash of their ``doc_id``, so that
+    copies of a text are chosen apart.  The model keeps all of their words and n-grams.
     """
-    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    labelled = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     total = labelled.count()
     if total > max_documents:
         share = int(max_documents / total * 2**31)
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**31)) < share)
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < share)
     words = (labelled.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n"))).persist()
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
@@ -115,8 +111,8 @@ def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: i
                                                      for size in range(1, LONGEST_GRAM + 1)])).alias("longer", "gram"))
              .where(F.length("gram") == F.col("longer") + 1)
              .groupBy("gram").agg(*[F.sum(c).alias(c) for c in counts])).persist()
-    known_words, of_words = _log_frequencies(by_word, max_words)
-    known_grams, of_grams = _log_frequencies(grams, max_grams)
+    known_words, of_words = _log_frequencies(by_word)
+    known_grams, of_grams = _log_frequencies(grams)
     grams.unpersist()
     words.unpersist()
     unknown = np.zeros((1, len(languages)))

@@ -24,7 +24,7 @@ from tidepool.llm.texts import text_slices
 
 SPACE = "▁"
 
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 _ENCODED_CHARS = 1_000_000
 _DECODED_ROWS = 500
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
@@ -24,7 +24,7 @@ from tidepool.llm.storage import stored
 from tidepool.llm.words import hashed_texts, mixed, shingle_sets
 
 # One in so many of a document's tokens must be shared with a group to open it.
-SHARED_SHARE = 16
+SHARED_SHARE = 32
 # Shingles of a group that are compared in one task.
 GROUP_SHINGLES = 400_000
 # Rows of ids that are sent to every machine, about 30 bytes each.
@@ -145,6 +145,29 @@ def _similar_in_groups(docs: DataFrame, asked: DataFrame, members: DataFrame, wo
     return roles.groupBy("group", "part").applyInArrow(compare, "a long, b long")
 
 
+def _sizes_fit(size: str, least: str, largest: str, percent: int) -> Column:
+    """Whether a set of one size can be similar to one whose size lies between two others."""
+    return (F.col(size) * 100 >= F.col(least) * percent) & (F.col(largest) * 100 >= F.col(size) * percent)
+
+
+def _can_be_similar(percent: int) -> Column:
+    """Whether a token counts towards the ``shared`` ones that open a group for a document.
+
+    Two similar sets of n and m shingles have ``overlap(m)`` in common at least.  All but
+    ``shared`` of these fit into what follows a place that late in either set, so both
+    hold ``shared`` of them before it.
+    """
+    n, shared = F.col("n_shingles"), F.col("shared")
+    least = F.greatest("least_size", n * percent / 100)
+    largest = F.least("largest_size", n * 100 / percent)
+
+    def overlap(m: Column) -> Column:
+        return (n + m) * percent / (100 + percent)
+
+    return (_sizes_fit("n_shingles", "least_size", "largest_size", percent)
+            & (F.col("at") < n - overlap(least) + shared) & (F.col("first_at") < largest - overlap(largest) + shared))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -158,16 +181,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     signed = stored(document_signatures(docs, words, percent), "shingles")
     nodes = signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node"))
     tokens = (signed.join(nodes.select("node"), F.col("doc_id") == F.col("node"))
-              .select("node", "n_shingles", "shared", F.explode("tokens").alias("token")))
+              .select("node", F.posexplode("tokens").alias("at", "token")))
     # Tokens of one document alone link it with nothing.
-    first = (tokens.groupBy("token").agg(F.min(F.struct("node", "shared")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("token", "first"))
-    tokens = stored(tokens.join(first, "token"), "shared-tokens")
-
-    # Groups: each document joins the one that comes first among the holders of most
-    # of its tokens, if the two are similar.
-    best = (tokens.select("node", "n_shingles", "shared", F.col("first.node").alias("group"),
-                          F.col("first.shared").alias("group_shared")).where("node <> `group`")
+    several = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    tokens = stored(tokens.join(several, "token"), "shared-tokens")
+
+    # Groups: each document joins the most typical one among the holders of most of its
+    # tokens, if the two are similar.  The more documents share its tokens, the more
+    # typical it is, so that near copies of one text meet at the text itself.
+    sizes = signed.select(F.col("doc_id").alias("node"), "n_shingles", "shared")
+    typical = tokens.groupBy("node").agg(F.sum("n").alias("n")).join(sizes, "node").select(
+        "node", "n_shingles", "shared", (F.col("n") / F.col("n_shingles")).alias("typical"))
+    tokens = stored(tokens.drop("n").join(typical, "node"), "typical-tokens")
+    leaders = tokens.groupBy("token").agg(F.max(F.struct("typical", -F.col("node"), "n_shingles", "shared")).alias("leader"))
+    leaders = leaders.select("token", (-F.col("leader.col2")).alias("group"), F.col("leader.n_shingles").alias("group_size"),
+                             F.col("leader.shared").alias("group_shared"))
+    tokens = tokens.drop("typical")
+    best = (tokens.join(leaders, "token").where("node <> `group`").where(_sizes_fit("n_shingles", "group_size", "group_size", percent))
             .groupBy("node", "group").agg(F.count("*").alias("n"), F.first("n_shingles").alias("n_shingles"),
                                           F.least(F.first("shared"), F.first("group_shared")).alias("least"))
             .where("n >= least")
@@ -179,16 +209,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     # The matrix of tokens and groups, as far as groups share tokens.
     sizes = grouped.groupBy("component").count().select(F.col("component").alias("group"), F.col("count").alias("members"))
-    placed = (tokens.drop("first").join(grouped, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    placed = (tokens.join(grouped, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
               .join(sizes, "group", "left").withColumn("members", F.coalesce("members", F.lit(1))))
     placed = stored(placed, "grouped-tokens")
-    matrix = placed.groupBy("token", "group").agg(F.min("shared").alias("group_shared"), F.first("members").alias("members"))
+    matrix = placed.groupBy("token", "group").agg(
+        F.min("shared").alias("group_shared"), F.first("members").alias("members"),
+        F.min("n_shingles").alias("least_size"), F.max("n_shingles").alias("largest_size"), F.min("at").alias("first_at"))
     several = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     matrix = stored(matrix.join(several, "token"), "token-groups")
-    theirs = matrix.select("token", F.col("group").alias("other"), F.col("members").alias("others"), "group_shared")
+    theirs = matrix.select("token", F.col("group").alias("other"), F.col("members").alias("others"), "group_shared", "least_size", "largest_size", "first_at")
     # Members of the smaller group ask the larger one.
     smaller = F.struct("members", "group") < F.struct(F.col("others").alias("members"), F.col("other").alias("group"))
-    asked = (placed.join(theirs, "token").where(smaller)
+    asked = (placed.join(theirs, "token").where(smaller & _can_be_similar(percent))
              .groupBy("node", "other").agg(F.count("*").alias("n"), F.least(F.min("shared"), F.min("group_shared")).alias("least"))
              .where("n >= least").select(F.col("node").alias("query"), F.col("other").alias("group")))
     asked = stored(asked, "open-groups")
