@@ -30,8 +30,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_languages(docs, model).where(
         (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
-    return (docs.join(found.select("doc_id", "lang_pred").dropDuplicates(["doc_id"]), "doc_id")
-            .withColumn("lang", F.col("lang_pred")).select(docs.columns))
+    told = found.select("doc_id", F.col("lang_pred").alias("told lang")).dropDuplicates(["doc_id"])
+    return docs.join(told, "doc_id").withColumn("lang", F.col("told lang")).select(docs.columns)
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +42,10 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of similar ones."""
+    """The document with the smallest id of every group of similar ones.
+
+    Rows that repeat an id are one document and stay or go together.
+    """
     kept = similar_texts.similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 
