@@ -95,3 +95,29 @@ def test_near_equal_users_far_from_the_origin(spark):
     distance = np.sqrt(((vectors[:, None] - vectors[None]) ** 2).sum(axis=2))
     np.fill_diagonal(distance, np.inf)
     assert [found[f"u{i}"] for i in range(400)] == pytest.approx(distance.min(axis=1).tolist(), rel=1e-12)
+
+
+def test_cells_beyond_reach_are_skipped_and_no_neighbour_is_lost():
+    rng = np.random.default_rng(8)
+    centers = rng.normal(scale=10, size=(20, 5))
+    points = (centers[:, None] + rng.normal(size=(20, 50, 5))).reshape(-1, 5)
+    distance = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    cell = np.sqrt(((points[:, None] - centers[None]) ** 2).sum(axis=2)).argmin(axis=1)
+    radii = np.array([np.sqrt(((points[cell == c] - centers[c]) ** 2).sum(axis=1)).max() for c in range(20)])
+    reach = np.sort(distance, axis=1)[:, 5]
+    found = similarity.cells_in_reach(points, cell, reach, centers, radii)
+    assert found.sum() < 0.2 * found.size
+    query, near = np.nonzero(distance <= reach[:, None])
+    assert (found[query, cell[near]] | (cell[near] == cell[query])).all()
+
+
+def test_cells_of_equal_vectors_and_two_tables(spark):
+    rng = np.random.default_rng(9)
+    points = [*rng.normal(size=(90, 3)).tolist(), *[[1.0, 2.0, 3.0]] * 60]
+    z = _z(spark, points)
+    queries = z.where("user_id < 'u020' OR user_id > 'u140'")
+    got = similarity.exact_knn(queries, z, 4, block_rows=20).toPandas()
+    truth = _brute(points, [f"u{i:03d}" for i in range(150)], 4)
+    assert len(got) == 4 * 29
+    for user, rows in got.groupby("query_id"):
+        assert np.allclose(rows.sort_values("rank").distance, truth[user], atol=1e-9)

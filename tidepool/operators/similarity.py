@@ -4,16 +4,15 @@ The feature table is never collected: vectors stay in a keyed DataFrame
 ``(id, vec array<double>)``.  Only bounded statistics reach the driver (a mean
 and a deviation per feature).
 
-Exact k-nearest neighbours (``exact_knn``) is a blocked all-pairs search:
-query ids are hashed into ``Bq`` blocks and candidates into ``Bc`` blocks of
-about ``block_rows`` users; every (query block, candidate block) pair meets in
-one ``cogroup`` task, which computes that block of the distance matrix with
-NumPy and emits only each query's ``k`` nearest candidates.  A window then
-keeps the best ``k`` per query.  The shuffle moves O(n * B) vectors and
-O(n * B * k) candidates -- never an n x n table -- and per-task memory is
-bounded by the block size, whatever the number of users.  Compute stays
-quadratic, which is what exact search costs; ``ivf_knn`` is the
-sub-quadratic approximate alternative for very large tables.
+Exact k-nearest neighbours (``exact_knn``) puts the candidates in cells of
+about ``block_rows`` users, each around a centre.  A query is first compared
+with its own cell; the k-th distance found there is its reach.  Of the other
+cells it visits only those that may hold someone within reach, by two bounds
+that never lose a neighbour: a cell's radius, and the plane between two
+centres.  Queries and candidates of a cell meet in ``cogroup`` tasks of bounded
+size, which compute their part of the distance matrix with NumPy and emit only
+each query's ``k`` nearest.  How many cells can be skipped depends on the data:
+``ivf_knn`` is the approximate alternative that always skips most.
 
 Distances are Euclidean.  The expansion ``|q|^2 + |c|^2 - 2 q.c`` sorts out
 candidates that are farther than the k-th by more than its rounding error; all
@@ -29,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import checkpoint_root
+
 NEIGHBOR_SCHEMA = "query_id string, neighbor_id string, distance double"
 
 _QUERY_CHUNK = 512
@@ -149,20 +150,95 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: b
     if n_q == 0 or n_c == 0:
         return queries.sparkSession.createDataFrame(
             [], NEIGHBOR_SCHEMA + ", rank int")
+    cells = math.ceil(n_c / block_rows)
+    if cells > 1:
+        return _search_cells(q, c, k, exclude_self, cells, block_rows)
+    # All candidates fit one task, so only the queries are spread.
     bq = max(1, math.ceil(n_q / block_rows))
-    bc = max(1, math.ceil(n_c / block_rows))
-    # Block ids are ints on both sides: cogroup matches keys by value and type.
-    q_blocks = q.select("id", "vec", _block_of("id", F.lit(bq)).alias("qb"),
-                        F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("cb"))
-    c_blocks = c.select("id", "vec", _block_of("id", F.lit(bc)).alias("cb"),
-                        F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
-    partial = (q_blocks.groupBy("qb", "cb")
-               .cogroup(c_blocks.groupBy("qb", "cb"))
+    q_blocks = q.select("id", "vec", _block_of("id", F.lit(bq)).alias("qb"))
+    c_blocks = c.select("id", "vec", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
+    partial = (q_blocks.groupBy("qb").cogroup(c_blocks.groupBy("qb"))
                .applyInPandas(_block_topk(k, exclude_self), NEIGHBOR_SCHEMA))
-    # Each candidate lives in exactly one block: no pair is seen twice.
     return top_k(partial, k, distinct_pairs=True)
 
 
+def _squared_distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return (x * x).sum(axis=1)[:, None] + (centers * centers).sum(axis=1) - 2.0 * (x @ centers.T)
+
+
+def _nearest_cell(centers: np.ndarray):
+    """mapInPandas task: the cell of each vector and how far its centre is."""
+
+    def run(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), _QUERY_CHUNK):
+                part = pdf.iloc[start:start + _QUERY_CHUNK]
+                x = np.stack(part["vec"].to_numpy()).astype("float64")
+                bucket = _squared_distances(x, centers).argmin(axis=1)
+                yield part.assign(bucket=bucket.astype("int32"),
+                                  apart=np.sqrt(((x - centers[bucket]) ** 2).sum(axis=1)))
+
+    return run
+
+
+def cells_in_reach(x: np.ndarray, home: np.ndarray, reach: np.ndarray,
+                   centers: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Which other cells may hold a vector within ``reach`` of each row of ``x``.
+
+    A member of a cell is no farther from its centre than the cell's radius, and
+    lies on that centre's side of the plane halfway to any other centre.  Both
+    bounds are widened by more than the rounding error of the distances.
+    """
+    squared = np.maximum(_squared_distances(x, centers), 0.0)
+    farthest = (np.sqrt((centers * centers).sum(axis=1)) + radii).max() ** 2 + (x * x).sum(axis=1)
+    apart = np.sqrt(np.maximum(_squared_distances(centers, centers), 0.0))[home]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        beyond_plane = (squared - squared[np.arange(len(x)), home][:, None] - 1e-12 * farthest[:, None]) / (2 * apart)
+    least = np.fmax(np.sqrt(squared) - radii, np.where(apart > 0, beyond_plane, 0.0))
+    found = least <= (reach + 1e-6 * np.sqrt(farthest))[:, None]
+    found[np.arange(len(x)), home] = False
+    return found
+
+
+def _visits(centers: np.ndarray, radii: np.ndarray):
+    """mapInPandas task: one row for each query and other cell within its reach."""
+
+    def run(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), _QUERY_CHUNK):
+                part = pdf.iloc[start:start + _QUERY_CHUNK]
+                row, cell = np.nonzero(cells_in_reach(
+                    np.stack(part["vec"].to_numpy()).astype("float64"), part["bucket"].to_numpy(),
+                    part["reach"].to_numpy(dtype="float64"), centers, radii))
+                yield part[["id", "vec"]].iloc[row].assign(bucket=cell.astype("int32"))
+
+    return run
+
+
+def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: bool,
+                  cells: int, block_rows: int) -> DataFrame:
+    """``exact_knn`` over ``cells`` cells; one centre and radius of each reach the driver."""
+    spark = queries.sparkSession
+    chosen = candidates.orderBy(F.xxhash64("id"), "id").limit(cells).select("vec").collect()
+    centers = np.unique(np.array([r["vec"] for r in chosen], dtype="float64"), axis=0)
+    schema = "id string, vec array<double>, bucket int, apart double"
+    members = candidates.mapInPandas(_nearest_cell(centers), schema)
+    placed = queries.mapInPandas(_nearest_cell(centers), schema).drop("apart")
+    radii = np.full(len(centers), -np.inf)
+    for r in members.groupBy("bucket").agg(F.max("apart").alias("radius")).collect():
+        radii[r["bucket"]] = r["radius"]
+
+    checkpoint_root(spark)
+    near = top_k(_bucket_search(placed, members, k, block_rows, exclude_self), k, distinct_pairs=True).checkpoint()
+    reach = near.where(F.col("rank") == k).select("query_id", F.col("distance").alias("reach"))
+    asking = (placed.join(reach, placed["id"].eqNullSafe(reach["query_id"]), "left")
+              .select("id", "vec", "bucket", F.coalesce("reach", F.lit(float("inf"))).alias("reach")))
+    visits = asking.mapInPandas(_visits(centers, radii), "id string, vec array<double>, bucket int")
+    far = _bucket_search(visits, members, k, block_rows, exclude_self)
+    # Each candidate lives in exactly one cell: no pair is seen twice.
+    return top_k(near.drop("rank").unionByName(far), k, distinct_pairs=True)
+
+
 def top_k(candidates: DataFrame, k: int, distinct_pairs: bool = False) -> DataFrame:
     """Keep each query's ``k`` nearest of several candidate lists, ranked 1..k.
 
@@ -190,11 +266,11 @@ def knn_with_self(z: DataFrame, k: int = 5, block_rows: int = 4096) -> DataFrame
 
 
 def _bucket_search(queries: DataFrame, candidates: DataFrame, k: int,
-                   block_rows: int) -> DataFrame:
-    """Exact top-k of each query among the candidates sharing its bucket.
+                   block_rows: int, exclude_self: bool = True) -> DataFrame:
+    """The nearest candidates of each query that share its bucket, ``k`` per task.
 
     ``queries`` and ``candidates`` hold (id, vec, bucket) with an int bucket.
-    A crowded bucket is cut into sub-blocks paired like ``exact_knn``, so no
+    A crowded bucket is cut into sub-blocks that meet in pairs, so no
     bucket is ever truncated or handled by one task.  The sub-block count of
     each bucket comes from one row per bucket (the caller bounds the number of
     buckets), applied as a literal map.
@@ -213,8 +289,8 @@ def _bucket_search(queries: DataFrame, candidates: DataFrame, k: int,
                       F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("qb")))
     partial = (side_q.groupBy("bucket", "qb", "cb")
                .cogroup(side_c.groupBy("bucket", "qb", "cb"))
-               .applyInPandas(_block_topk(k, True), NEIGHBOR_SCHEMA))
-    return top_k(partial, k)
+               .applyInPandas(_block_topk(k, exclude_self), NEIGHBOR_SCHEMA))
+    return partial
 
 
 def _probe_lists(centers: np.ndarray, probes: int, chunk: int = 1024):
@@ -267,4 +343,4 @@ def ivf_knn(z: DataFrame, k: int = 5, lists: int | None = None, probes: int = 8,
         "id string, vec array<double>, home int, probes array<int>").persist()
     candidates = probed.select("id", "vec", F.col("home").alias("bucket"))
     queries = probed.select("id", "vec", F.explode("probes").alias("bucket"))
-    return _bucket_search(queries, candidates, k, block_rows)
+    return top_k(_bucket_search(queries, candidates, k, block_rows), k)
