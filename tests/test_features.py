@@ -58,3 +58,11 @@ def test_one_user_worked_example(spark):
     assert r["days_since_last_event"] == 28
     assert (r["purchase_events"], r["wishlist_events"], r["rating_events"]) == (1, 1, 1)
     assert r["tier_pro"] == 1 and r["device_tablet"] == 1 and r["device_web"] == 0
+
+
+@pytest.mark.parametrize("group, read", [
+    ("event_mix", "user_id:string,event_type:string"), ("recency", "user_id:string,ts:timestamp_ntz,user_attributes:string"),
+    ("monetary", "user_id:string,payload:string")])
+def test_feature_groups_read_only_their_columns(spark, capsys, group, read):
+    getattr(jobs, f"features_{group}")(spark, data_dir("sf0.001"), AS_OF).explain("formatted")
+    assert f"ReadSchema: struct<{read}>" in capsys.readouterr().out

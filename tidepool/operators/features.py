@@ -104,39 +104,57 @@ def _flag(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False)).cast("int")
 
 
-def _row_inputs() -> list[tuple[str, Column]]:
-    """Per-row numeric inputs, carried only by the ``row`` kind."""
+def _row_inputs() -> dict[str, tuple[Column, list]]:
+    """Per-row inputs, carried only by the ``row`` kind, and the aggregates made of each."""
     event = F.col("event_type")
-    flag = _flag
-    return [
-        ("ts", F.col("ts")),
-        ("is_purchase", flag(event == "purchase")),
-        ("is_wishlist", flag(event.isin("wishlist_add", "wishlist_remove"))),
-        ("is_rating", flag(event == "rating")),
-        ("duration", F.col("payload_duration_ms")),
-        ("amount", F.col("payload_value")),
-        ("signup_age", F.col("user_attributes_signup_days_ago")),
-        ("prev_purchases", F.col("payload_previous_purchase_count")),
-        ("mrr", F.col("user_attributes_mrr_value")),
-    ]
+    return {
+        "ts": (F.col("ts"), [("first_ts", F.min), ("last_ts", F.max)]),
+        "is_purchase": (_flag(event == "purchase"), [("purchase_events", F.sum)]),
+        "is_wishlist": (_flag(event.isin("wishlist_add", "wishlist_remove")), [("wishlist_events", F.sum)]),
+        "is_rating": (_flag(event == "rating"), [("rating_events", F.sum)]),
+        "duration": (F.col("payload_duration_ms"),
+                     [("dur_sum", F.sum), ("dur_n", F.count), ("max_session_duration_ms", F.max)]),
+        "amount": (F.col("payload_value"), [("amount_sum", F.sum), ("amount_n", F.count)]),
+        "signup_age": (F.col("user_attributes_signup_days_ago"), [("account_age_days", F.max)]),
+        "prev_purchases": (F.col("payload_previous_purchase_count"), [("prev_purchase_count", F.max)]),
+        "mrr": (F.col("user_attributes_mrr_value"), [("mrr_sum", F.sum), ("mrr_n", F.count)]),
+    }
+
+
+# Inputs and kinds that features are made of, beside the kinds named above.
+_FEATURE_INPUTS = {
+    "user_lifespan_days": ["ts"], "days_since_last_event": ["ts"], "events_per_day": ["ts"],
+    "sessions_per_day": ["ts", "session"],
+    "purchase_events": ["is_purchase"], "wishlist_events": ["is_wishlist"], "rating_events": ["is_rating"],
+    "avg_session_duration_ms": ["duration"], "max_session_duration_ms": ["duration"],
+    "total_value": ["amount"], "avg_event_value": ["amount"], "revenue_per_event": ["amount"],
+    "account_age_days": ["signup_age"], "prev_purchase_count": ["prev_purchases"], "mrr_value": ["mrr"],
+}
 
 
-def _long_rows(gold: DataFrame) -> DataFrame:
+def _needed(columns: list[str]) -> set[str]:
+    """The inputs and kinds that the given raw features are made of."""
+    by_kind = [(name, kind) for kinds in (_DISTINCT_KINDS, _MODAL_KINDS) for kind, name in kinds.items()]
+    return ({part for name in columns for part in _FEATURE_INPUTS.get(name, [])}
+            | {kind for name, kind in by_kind if name in columns})
+
+
+def _long_rows(gold: DataFrame, needed: set[str]) -> DataFrame:
     """Each gold row as one ``row`` entry (numeric inputs) plus one entry per
-    categorical kind with a non-NULL value."""
-    inputs = _row_inputs()
-    types = dict(gold.select(*[c.alias(n) for n, c in inputs]).dtypes)
-    empty = [F.lit(None).cast(types[n]).alias(n) for n, _ in inputs]
+    needed categorical kind with a non-NULL value."""
+    inputs = {name: column for name, (column, _) in _row_inputs().items() if name in needed}
+    types = dict(gold.select(*[c.alias(n) for n, c in inputs.items()]).dtypes)
+    empty = [F.lit(None).cast(types[n]).alias(n) for n in inputs]
     entries = [F.struct(F.lit("row").alias("kind"), F.lit(None).cast("string").alias("value"),
-                        *[c.alias(n) for n, c in inputs])]
+                        *[c.alias(n) for n, c in inputs.items()])]
     entries += [F.struct(F.lit(kind).alias("kind"), value.alias("value"), *empty)
-                for kind, value in _kind_values()]
+                for kind, value in _kind_values() if kind in needed]
     long = gold.select("user_id", F.inline(F.array(*entries)))
     return long.where((F.col("kind") == "row") | F.col("value").isNotNull())
 
 
-def user_aggregates(gold: DataFrame) -> DataFrame:
-    """Every per-user aggregate the features need, from one pass over gold.
+def user_aggregates(gold: DataFrame, columns: list[str]) -> DataFrame:
+    """The per-user aggregates that the raw features ``columns`` need, from one pass over gold.
 
     Level one groups by (user, kind, value): categorical values are counted
     once per user, and the ``row`` kind accumulates the numeric inputs.  The
@@ -144,75 +162,53 @@ def user_aggregates(gold: DataFrame) -> DataFrame:
     sessions or days is spread over many tasks, and the one-per-user ``row``
     group ships a single partial row per map task.  Level two folds the
     groups per user into counts, sums, extremes, distinct counts and modes.
+    Gold columns that no wanted feature is made of are not read.
     """
-    row = F.col("kind") == "row"
-    level1 = _long_rows(gold).groupBy("user_id", "kind", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.sum("is_purchase").alias("purchases"), F.sum("is_wishlist").alias("wishlist"),
-        F.sum("is_rating").alias("ratings"),
-        F.sum(F.col("duration").cast("long")).alias("dur_sum"),
-        F.count("duration").alias("dur_n"), F.max("duration").alias("dur_max"),
-        F.sum("amount").alias("amount_sum"), F.count("amount").alias("amount_n"),
-        F.max("signup_age").alias("signup_max"), F.max("prev_purchases").alias("prev_max"),
-        F.sum("mrr").alias("mrr_sum"), F.count("mrr").alias("mrr_n"))
-    aggs = [
-        F.sum(F.when(row, F.col("n"))).alias("total_events"),
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-        F.sum("purchases").cast("long").alias("purchase_events"),
-        F.sum("wishlist").cast("long").alias("wishlist_events"),
-        F.sum("ratings").cast("long").alias("rating_events"),
-        F.sum("dur_sum").alias("dur_sum"), F.sum("dur_n").alias("dur_n"),
-        F.max("dur_max").alias("max_session_duration_ms"),
-        F.sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n"),
-        F.max("signup_max").alias("account_age_days"),
-        F.max("prev_max").alias("prev_purchase_count"),
-        F.sum("mrr_sum").alias("mrr_sum"), F.sum("mrr_n").alias("mrr_n"),
-    ]
-    aggs += [F.count_if(F.col("kind") == kind).alias(name) for kind, name in _DISTINCT_KINDS.items()]
+    needed = _needed(columns)
+    made = [(name, aggregate, source) for source, (_, aggregates) in _row_inputs().items() if source in needed
+            for name, aggregate in aggregates]
+    level1 = _long_rows(gold, needed).groupBy("user_id", "kind", "value").agg(
+        F.count(F.lit(1)).alias("n"), *[aggregate(source).alias(name) for name, aggregate, source in made])
+    aggs = [F.sum(F.when(F.col("kind") == "row", F.col("n"))).alias("total_events")]
+    # Counts of level one add up.
+    aggs += [(F.sum if aggregate is F.count else aggregate)(name).alias(name) for name, aggregate, _ in made]
+    aggs += [F.count_if(F.col("kind") == kind).alias(name) for kind, name in _DISTINCT_KINDS.items() if kind in needed]
     for kind, name in _MODAL_KINDS.items():
-        best = F.min(F.when(F.col("kind") == kind,
-                            F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("v"))))
-        aggs.append(best.getField("v").alias(name))
+        if kind in needed:
+            best = F.min(F.when(F.col("kind") == kind,
+                                F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("v"))))
+            aggs.append(best.getField("v").alias(name))
     return level1.groupBy("user_id").agg(*aggs)
 
 
-def raw_user_features(gold: DataFrame, as_of: date | None = None) -> DataFrame:
-    """All raw (un-filled) features and the five modal values, one row per user.
+def raw_user_features(gold: DataFrame, as_of: date | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Raw (un-filled) features and modal values, one row per user: all, or only ``columns``.
 
     ``as_of`` is the date recency is measured to; the session's current date
     when omitted.
     """
-    per_user = user_aggregates(gold)
+    columns = columns or [*(name for name, _ in NUMERIC_FEATURES), *MODAL_COLUMNS]
     today = F.lit(as_of) if as_of is not None else F.current_date()
     lifespan = (F.datediff(F.to_date("last_ts"), F.to_date("first_ts")) + 1).cast("long")
     total_value = F.col("amount_sum").cast("decimal(38,2)")
-    return per_user.select(
-        "user_id",
-        "total_events",
-        "unique_event_types",
-        "days_active",
-        lifespan.alias("user_lifespan_days"),
-        "purchase_events", "wishlist_events", "rating_events",
-        "total_sessions",
-        safe_ratio(F.col("dur_sum"), F.col("dur_n")).alias("avg_session_duration_ms"),
-        "max_session_duration_ms",
-        total_value.alias("total_value"),
-        safe_ratio(F.col("amount_sum"), F.col("amount_n")).alias("avg_event_value"),
-        safe_ratio(total_value, F.col("total_events")).alias("revenue_per_event"),
-        "device_types_used",
-        F.datediff(today, F.to_date("last_ts")).cast("long").alias("days_since_last_event"),
-        "account_age_days", "prev_purchase_count",
-        safe_ratio(F.col("mrr_sum"), F.col("mrr_n")).alias("mrr_value"),
-        safe_ratio(F.col("total_events"), lifespan).alias("events_per_day"),
-        safe_ratio(F.col("total_sessions"), lifespan).alias("sessions_per_day"),
-        *MODAL_COLUMNS,
-    )
-
-
-def feature_group(raw: DataFrame, group: str) -> DataFrame:
+    made = {
+        "user_lifespan_days": lifespan,
+        "avg_session_duration_ms": safe_ratio(F.col("dur_sum"), F.col("dur_n")),
+        "total_value": total_value,
+        "avg_event_value": safe_ratio(F.col("amount_sum"), F.col("amount_n")),
+        "revenue_per_event": safe_ratio(total_value, F.col("total_events")),
+        "days_since_last_event": F.datediff(today, F.to_date("last_ts")).cast("long"),
+        "mrr_value": safe_ratio(F.col("mrr_sum"), F.col("mrr_n")),
+        "events_per_day": safe_ratio(F.col("total_events"), lifespan),
+        "sessions_per_day": safe_ratio(F.col("total_sessions"), lifespan),
+    }
+    return user_aggregates(gold, columns).select(
+        "user_id", *[made.get(name, F.col(name)).alias(name) for name in columns])
+
+
+def feature_group(gold: DataFrame, group: str, as_of: date | None = None) -> DataFrame:
     """``user_id`` and one published column group of the raw features."""
-    return raw.select("user_id", *FEATURE_GROUPS[group])
+    return raw_user_features(gold, as_of, FEATURE_GROUPS[group])
 
 
 def one_hot(raw: DataFrame) -> DataFrame:

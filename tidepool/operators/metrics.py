@@ -132,11 +132,11 @@ def user_lifecycle(gold: DataFrame) -> DataFrame:
 def user_lifecycle_order() -> list[Column]:
     return [cohort_rank(F.col("user_age_cohort"))]
 
+
 def in_stored_order(result: DataFrame, order: list[Column]) -> DataFrame:
-    """One partition sorted locally: a metric table is small (one row per
-    group), so a single sorted file keeps its stored order for readers without
-    a range-partitioning pass."""
-    return result.coalesce(1).sortWithinPartitions(*order)
+    """Sorted by ranges, one file each in the order of their names.  Small tables
+    end in one file; pages, which grow with the events, take as many as needed."""
+    return result.orderBy(*order)
 
 
 # The five tables the metrics refresh maintains: name, builder, stored order.

@@ -153,8 +153,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, lake: Lake,
     lake.create_schema(METRICS_SCHEMA)
     for name, builder, order in metrics.METRIC_TABLES:
         sizes.append((name, lake.replace_counted(
-            f"{METRICS_SCHEMA}.{name}", metrics.in_stored_order(builder(gold), order()),
-            single_file=True)))
+            f"{METRICS_SCHEMA}.{name}", metrics.in_stored_order(builder(gold), order()))))
 
     sizes.append(("features_for_knn_kmeans", lake.replace_counted(
         LAKE_FEATURES, features.user_feature_table(gold, as_of_date(as_of)))))

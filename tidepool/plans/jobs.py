@@ -60,7 +60,7 @@ def _metric_job(name: str):
     def job(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
         lake = default_lake(spark, lake_root)
         result = metrics.in_stored_order(builder(gold_frame(spark, data_dir)), order())
-        stored = lake.replace(f"{METRICS_SCHEMA}.{name}", result, single_file=True)
+        stored = lake.replace(f"{METRICS_SCHEMA}.{name}", result)
         return stored.orderBy(*order())
 
     job.__name__ = name
@@ -90,8 +90,7 @@ def metrics_refresh(spark: SparkSession, data_dir: str, lake_root: str | None =
         sizes = []
         for name, builder, order in metrics.METRIC_TABLES:
             rows = lake.replace_counted(f"{METRICS_SCHEMA}.{name}",
-                                        metrics.in_stored_order(builder(gold), order()),
-                                        single_file=True)
+                                        metrics.in_stored_order(builder(gold), order()))
             sizes.append((name, rows))
     finally:
         gold.unpersist()
@@ -137,12 +136,6 @@ def current_date_literal(as_of: date | None):
 
 # -- features --------------------------------------------------------------
 
-def raw_features_frame(spark: SparkSession, data_dir: str,
-                       as_of: date | str | None = None) -> DataFrame:
-    """Raw per-user features of the lake copy's gold rows (nothing written)."""
-    return features.raw_user_features(gold_frame(spark, data_dir), as_of_date(as_of))
-
-
 def feature_table_frame(spark: SparkSession, data_dir: str,
                         as_of: date | str | None = None, ordered: bool = True) -> DataFrame:
     """The 44-column feature table as a plan (nothing written)."""
@@ -151,7 +144,7 @@ def feature_table_frame(spark: SparkSession, data_dir: str,
 
 def _feature_group_job(group: str):
     def job(spark: SparkSession, data_dir: str, as_of: date | str | None = None) -> DataFrame:
-        return features.feature_group(raw_features_frame(spark, data_dir, as_of), group)
+        return features.feature_group(gold_frame(spark, data_dir), group, as_of_date(as_of))
 
     job.__name__ = f"features_{group}"
     job.__doc__ = (f"Per-user ``{group}`` features of the lake copy: "
@@ -173,7 +166,7 @@ features_modal = _feature_group_job("modal")
 def features_one_hot(spark: SparkSession, data_dir: str,
                      as_of: date | str | None = None) -> DataFrame:
     """Per-user 0/1 flags of the modal tier, country, variant, device and source."""
-    return features.one_hot(raw_features_frame(spark, data_dir, as_of))
+    return features.one_hot(features.raw_user_features(gold_frame(spark, data_dir), as_of_date(as_of), features.MODAL_COLUMNS))
 
 
 def user_feature_table(spark: SparkSession, data_dir: str, as_of: date | str | None = None,

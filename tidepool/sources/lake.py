@@ -70,8 +70,7 @@ def current_snapshot(spark: SparkSession, folder: str) -> str | None:
     return f"{folder.rstrip('/')}/v{versions[-1]:08d}" if versions else None
 
 
-def write_snapshot(spark: SparkSession, folder: str, df: DataFrame,
-                   single_file: bool = False) -> int:
+def write_snapshot(spark: SparkSession, folder: str, df: DataFrame) -> int:
     """Write ``df`` as the next snapshot of ``folder``; return the rows written.
 
     Earlier snapshots stay where they are; readers switch to the new one once
@@ -81,9 +80,8 @@ def write_snapshot(spark: SparkSession, folder: str, df: DataFrame,
     from pyspark.sql.observation import Observation
 
     target = _next_snapshot(spark, folder)
-    out = df.coalesce(1) if single_file else df
     observation = Observation(f"snapshot_{target[-8:]}")
-    out.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
         "errorifexists").parquet(target)
     return int(observation.get["rows"])
 
@@ -151,19 +149,15 @@ class Lake:
         empty.write.mode("errorifexists").parquet(_next_snapshot(self.spark, self.table_path(name)))
         return True
 
-    def replace(self, name: str, df: DataFrame, single_file: bool = False) -> DataFrame:
-        """Write ``df`` as the table's next snapshot and return the table as read back.
-
-        ``single_file`` keeps a small, sorted result in one file so its stored
-        order survives reading; use it only for results of bounded size.
-        """
-        self.replace_counted(name, df, single_file)
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the table's next snapshot and return the table as read back."""
+        self.replace_counted(name, df)
         return self.read(name)
 
-    def replace_counted(self, name: str, df: DataFrame, single_file: bool = False) -> int:
+    def replace_counted(self, name: str, df: DataFrame) -> int:
         """Like ``replace``; returns the number of rows written, counted while writing."""
         self.create_schema(_split(name)[0])
-        return write_snapshot(self.spark, self.table_path(name), df, single_file)
+        return write_snapshot(self.spark, self.table_path(name), df)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows matched to the table's columns by name.
