@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import features, flatten, metrics
+from tidepool.operators import features, flatten, growth, metrics
 from tidepool.session import checkpoint_root
 from tidepool.sources.lake import Lake
 from tidepool.sources.tables import (LAKE_FEATURES, LAKE_GOLD, METRICS_SCHEMA, read_accounts,
@@ -123,6 +123,21 @@ def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                             gold_frame(spark, data_dir))
 
 
+def monthly_recurring_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring revenue of each month and what it gained and lost."""
+    return growth.monthly_recurring_revenue(gold_frame(spark, data_dir))
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that view, fill the cart and purchase, per A/B variant."""
+    return growth.purchase_funnel(gold_frame(spark, data_dir))
+
+
+def ab_test_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the purchasing shares of variants A and B differ by more than chance."""
+    return growth.ab_test_significance(gold_frame(spark, data_dir))
+
+
 def as_of_date(value: date | str | None) -> date | None:
     if value is None or isinstance(value, date):
         return value
