@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.functions.numeric import round2
 from tidepool.operators import flatten, metrics
 from tidepool.operators.ordering import late_events, sessionize
 from tidepool.sources.tables import SOURCE_EVENTS_SCHEMA
@@ -178,6 +179,68 @@ def revenue_by_tier(spark: SparkSession, changes_path: str) -> DataFrame:
     return out.orderBy(*metrics.revenue_by_tier_order())
 
 
+# What each metric table is grouped by, and which columns it has beside events and users.
+METRIC_TABLES = {
+    "revenue_by_tier": ("user_attributes_tier", ["total_mrr", "avg_mrr"]),
+    "engagement_by_device": ("payload_device_type", ["unique_sessions", "avg_event_value", "avg_duration_ms", "total_value"]),
+    "ab_variant_performance": ("metadata_ab_variant", ["unique_sessions", "avg_event_value", "avg_duration_ms"]),
+    "page_performance": ("payload_page", ["unique_sessions", "avg_event_value", "avg_duration_ms", "total_value"]),
+    "user_lifecycle": ("cohort", ["unique_sessions", "avg_event_value", "avg_mrr"]),
+}
+METRIC_KEYS = ["table_name", "group_value", "event_type", "kind", "member"]
+
+
+def start_metric_tables(stream: DataFrame, changes_path: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """State of all five metric tables: one small row per group and user or session.
+
+    Each event counts once in every table, under its user; its session is only
+    noted.  So the rows of a group give exact distinct counts and sums.
+    """
+    age = F.col("user_attributes_signup_days_ago")
+    gold = _gold_stream(stream).withColumn("cohort", F.when(age.isNotNull(), metrics.signup_cohort(age)))
+    groups = F.array(*[F.struct(
+        F.lit(name).alias("table_name"), F.col(group).alias("group_value"),
+        (F.col("event_type") if name == "ab_variant_performance" else F.lit(None).cast("string")).alias("event_type"))
+        for name, (group, _) in METRIC_TABLES.items()])
+    amounts = {"value": F.col("payload_value"), "duration": F.col("payload_duration_ms"), "mrr": F.col("user_attributes_mrr_value")}
+    types = dict(gold.select(*[amount.alias(name) for name, amount in amounts.items()]).dtypes)
+    members = F.array(
+        F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("member"), F.lit(1).alias("event"),
+                 *[amount.alias(name) for name, amount in amounts.items()]),
+        F.struct(F.lit("session").alias("kind"), F.col("metadata_session_id").alias("member"), F.lit(0).alias("event"),
+                 *[F.lit(None).cast(types[name]).alias(name) for name in amounts]))
+    rows = (gold.select(groups.alias("groups"), F.inline(members)).where("kind = 'user' OR member IS NOT NULL")
+            .select(F.inline("groups"), "kind", "member", "event", *amounts)
+            .where("table_name <> 'user_lifecycle' OR group_value IS NOT NULL")
+            .where("table_name <> 'revenue_by_tier' OR kind = 'user'"))
+    aggs = [F.sum("event").alias("events")]
+    aggs += [make(name).alias(f"{name}_{label}") for name in amounts for label, make in (("sum", F.sum), ("count", F.count))]
+    return start_keyed_aggregate(rows, [F.col(key) for key in METRIC_KEYS], aggs, changes_path, checkpoint, available_now)
+
+
+def metric_tables(spark: SparkSession, changes_path: str) -> DataFrame:
+    """The five metric tables over every row the stream has seen, stacked."""
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(f"{name}_sum").cast("double"), F.sum(f"{name}_count"))
+
+    latest = latest_per_key(spark, changes_path, METRIC_KEYS)
+    of_table = {
+        "unique_sessions": F.count(F.when(F.col("kind") == "session", F.col("member"))),
+        "avg_event_value": round2(mean("value")), "avg_duration_ms": round2(mean("duration")),
+        "total_value": F.sum("value_sum").cast("decimal(38,2)"), "total_mrr": F.sum("mrr_sum").cast("decimal(38,2)"),
+        "avg_mrr": mean("mrr")}
+    found = latest.groupBy("table_name", "group_value", "event_type").agg(
+        F.sum("events").cast("long").alias("total_events"),
+        F.count(F.when(F.col("kind") == "user", F.col("member"))).alias("unique_users"),
+        *[total.alias(name) for name, total in of_table.items()])
+    # Revenue per tier has an unrounded mean, revenue per cohort a rounded one.
+    found = found.withColumn("avg_mrr", F.when(F.col("table_name") == "user_lifecycle", round2(F.col("avg_mrr"))).otherwise(F.col("avg_mrr")))
+    has = {name: [table for table, (_, columns) in METRIC_TABLES.items() if name in columns] for name in of_table}
+    return found.select("table_name", "group_value", "event_type", "total_events", "unique_users",
+                        *[F.when(F.col("table_name").isin(has[name]), F.col(name)).alias(name) for name in of_table])
+
+
 RESEND_KEYS = ["user_id", "event_type", "ts", "payload", "metadata", "user_attributes"]
 
 
@@ -275,6 +338,20 @@ FROM gold WHERE ts IS NOT NULL GROUP BY 1, 2"""
 
 STREAM_REVENUE_BY_TIER_SQL = f"WITH gold AS ({_gold_of_source()}) {metrics.REVENUE_BY_TIER_SQL}"
 
+STREAM_INCREMENTAL_METRICS_REFRESH_SQL = f"""
+WITH gold AS ({_gold_of_source()})
+SELECT 'revenue_by_tier' AS table_name, tier AS group_value, NULL::VARCHAR AS event_type, total_events, unique_users,
+       NULL::BIGINT AS unique_sessions, NULL::DOUBLE AS avg_event_value, NULL::DOUBLE AS avg_duration_ms,
+       NULL::DECIMAL(38,2) AS total_value, total_mrr, avg_mrr_per_user AS avg_mrr FROM ({metrics.REVENUE_BY_TIER_SQL})
+UNION ALL SELECT 'engagement_by_device', device, NULL, total_events, unique_users, unique_sessions, avg_event_value,
+       avg_session_duration_ms, total_event_value, NULL, NULL FROM ({metrics.ENGAGEMENT_BY_DEVICE_SQL})
+UNION ALL SELECT 'ab_variant_performance', variant, event_type, event_count, unique_users, unique_sessions, avg_event_value,
+       avg_duration_ms, NULL, NULL, NULL FROM ({metrics.AB_VARIANT_PERFORMANCE_SQL})
+UNION ALL SELECT 'page_performance', page, NULL, total_events, unique_users, unique_sessions, avg_event_value,
+       avg_duration_ms, total_value_generated, NULL, NULL FROM ({metrics.PAGE_PERFORMANCE_SQL})
+UNION ALL SELECT 'user_lifecycle', user_age_cohort, NULL, total_events, unique_users, total_sessions, avg_event_value,
+       NULL, NULL, NULL, avg_mrr FROM ({metrics.USER_LIFECYCLE_SQL})"""
+
 STREAM_DEDUP_RETRIES_SQL = """
 SELECT id, user_id, event_type, ts, payload, metadata, user_attributes, app_version FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, event_type, ts, payload, metadata,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.sources.lake import read_snapshot, write_snapshot
 from tidepool.streaming import events as ev
 
 
@@ -54,6 +55,21 @@ def stream_revenue_by_tier(spark: SparkSession, source_path: str, work_dir: str,
     return ev.revenue_by_tier(spark, changes)
 
 
+def stream_incremental_metrics_refresh(spark: SparkSession, source_path: str, work_dir: str,
+                                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """All five metric tables kept current from the event stream, with exact distinct counts.
+
+    They are published together as one snapshot, which readers see once it is
+    complete.  A run that stops before that is made up for by the next one.
+    """
+    changes, checkpoint = _paths(work_dir, "metric_tables_changes")
+    published, _ = _paths(work_dir, "metric_tables")
+    stream = ev.read_event_stream(spark, source_path, max_files_per_trigger)
+    ev.run_to_completion(ev.start_metric_tables(stream, changes, checkpoint))
+    write_snapshot(spark, published, ev.metric_tables(spark, changes))
+    return read_snapshot(spark, published)
+
+
 def stream_dedup_retries(spark: SparkSession, source_path: str, work_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The event stream without client resends (first copy of each kept)."""
