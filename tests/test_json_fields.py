@@ -37,6 +37,18 @@ def test_field_rules(spark):
                      "/a", None, None, None, None, None]
 
 
+def test_values_are_kept_as_written(spark):
+    cases = {
+        '{"page":null,"page":"/b"}': None, '{"page":"/b","page":null}': "/b", '{"page":"null","page":1}': "null",
+        '{"page":1.10}': "1.10", '{"page":12345678901234567890.10}': "12345678901234567890.10", '{"page":-8.20e3}': "-8.20e3",
+        '{"page":{"a": 1.10, "b": [null, "x: 2.50, \\" 3.0", 2.50]}}': '{"a":1.10,"b":[null,"x: 2.50, \\" 3.0",2.50]}',
+        '{"x":"1.10","page":"1.10"}': "1.10", '{"page":true}': "true",
+        '{"page":"/' + "é1.0" * 5000 + '","page":2}': "/" + "é1.0" * 5000,
+    }
+    plan = flatten.flatten_payload(_payloads(spark, list(cases)))
+    assert [r["payload_page"] for r in plan.orderBy("id").collect()] == list(cases.values())
+
+
 def test_numbers_round_half_away_and_reject_bad_text(spark):
     values = ['12.5', '-12.5', '1234.5', '8.2e3', '"49.99"', '12.345', '3000000000',
               '123456789.99', '"n/a"', '"NaN"', '""', 'true', '-812', '1.005']

@@ -13,9 +13,9 @@ Each JSON column is read in two streaming passes, computed once each in a
 projection of their own: ``json_object_keys`` (NULL unless the text is a
 well-formed object; the key list also reveals repeated keys) and
 ``from_json`` into a struct of the wanted keys as text.  ``from_json`` keeps
-the *last* of repeated keys, so the rare rows whose key list has repeats
-read their fields with ``get_json_object`` instead, which stops at the first
-match.  Both passes are ordinary expressions, so a job that needs only some
+the *last* of repeated keys and writes numbers anew (``1.10`` as ``1.1``), so
+rows whose key list has repeats, and text fields that hold a number, a list or
+an object, are read by ``exact_text`` instead.  Both passes are ordinary expressions, so a job that needs only some
 fields lets the optimizer drop the rest: unused columns are never parsed and
 unused struct fields are pruned from the parse.
 """
@@ -56,6 +56,10 @@ JSON_COLUMNS = {
     "user_attributes": USER_ATTRIBUTE_FIELDS,
 }
 
+_OPEN, _CLOSE = "\ufdd0", "\ufdd1"
+# A whole string, or else a number or null outside strings.
+_STRING_OR_BARE = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+|null)'
+
 
 def parse_stage(text: Column, keys: list[str], prefix: str) -> list[Column]:
     """First stage: ``<prefix>__keys`` (top-level key list, NULL unless a
@@ -72,11 +76,32 @@ def is_object(text: Column, prefix: str) -> Column:
     return F.col(f"{prefix}__keys").isNotNull() & alone & text.rlike(r'^\s*\{\s*["}]')
 
 
-def field_text(text: Column, key: str, prefix: str) -> Column:
-    """Second stage: the text of ``key`` by the first-value rule (see module doc)."""
+def exact_text(text: Column, key: str) -> Column:
+    """The first value of ``key`` in a well-formed object, numbers exactly as written.
+
+    Numbers and nulls outside strings are quoted between two marks before the object
+    is read, so that they count as values and are copied as they are; the marks are
+    characters that no text may use, and go again with their quotes.
+    """
+    marked = F.regexp_replace(text, _STRING_OR_BARE, f"$1{_OPEN}$2{_CLOSE}")
+    for found, becomes in [(_OPEN + _CLOSE, ""), (_OPEN, f'"{_OPEN}'), (_CLOSE, f'{_CLOSE}"')]:
+        marked = F.replace(marked, F.lit(found), F.lit(becomes))
+    value = F.get_json_object(marked, f"$.{key}")
+    return F.when(value != f"{_OPEN}null{_CLOSE}", F.regexp_replace(value, f'"?{_OPEN}|{_CLOSE}"?', ""))
+
+
+def field_text(text: Column, key: str, prefix: str, as_written: bool = False) -> Column:
+    """Second stage: the text of ``key`` by the first-value rule (see module doc).
+
+    Numbers keep the digits they are written with if ``as_written``; fields that are
+    read as numbers don't need that.
+    """
     keys = F.col(f"{prefix}__keys")
-    repeated = F.size(keys) != F.size(F.array_distinct(keys))
+    value = F.col(f"{prefix}__s").getField(key)
+    exact = F.size(keys) != F.size(F.array_distinct(keys))
+    if as_written:
+        exact = exact | F.coalesce(value.rlike(r"^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$|[{\[])"), F.lit(False))
     return (F.when(~F.coalesce(is_object(text, prefix), F.lit(False)),
                    F.lit(None).cast("string"))
-            .when(repeated, F.get_json_object(text, f"$.{key}"))
-            .otherwise(F.col(f"{prefix}__s").getField(key)))
+            .when(exact, exact_text(text, key))
+            .otherwise(value))

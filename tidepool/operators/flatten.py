@@ -40,7 +40,7 @@ def _typed_fields(columns: dict[str, list[tuple[str, str]]]) -> list:
     out = []
     for column, fields in columns.items():
         for key, type_name in fields:
-            text = field_text(F.col(column), key, column)
+            text = field_text(F.col(column), key, column, as_written=type_name == "string")
             value = text if type_name == "string" else lenient_number(text, type_name)
             out.append(value.alias(f"{column}_{key}"))
     return out

@@ -28,7 +28,7 @@ def json_text(spark: SparkSession, data_dir: str) -> DataFrame:
     of a repeated key; NULL unless the column is a well-formed object)."""
     bronze = read_bronze_events(spark, data_dir)
     parsed = flatten._parsed(bronze, JSON_COLUMNS, ["id"])
-    return parsed.select("id", *[field_text(F.col(c), k, c).alias(f"{c}_{k}")
+    return parsed.select("id", *[field_text(F.col(c), k, c, as_written=True).alias(f"{c}_{k}")
                                  for c, fields in JSON_COLUMNS.items() for k, _ in fields])
 
 
