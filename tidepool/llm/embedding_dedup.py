@@ -5,8 +5,8 @@ random directions; a pair collides where one lies in the window around the other
 and pairs that collide often enough are verified by their cosine.  So that this
 never compares everything with everything, it runs within cells of vectors on the
 same side of a few random planes, several times over with other planes.  Within a
-cell, the projections of every pair are compared: a window holds so much of the cell
-that sorting would spare little.
+cell, each projection is sorted once, and the window around a vector is a stretch of
+that order.
 """
 
 from __future__ import annotations
@@ -133,20 +133,25 @@ def _linked_in_cells(groups: DataFrame, size: int, planes: int, tables: int, cos
 
     def compare(table: pa.Table) -> pa.Table:
         node, copies, own = (table[c].to_numpy() for c in ("node", "copies", "part"))
-        order = np.argsort(node)
-        node, copies, own = node[order], copies[order], own[order]
-        x, cells = matrix(table["embedding"])[order], matrix(table["cells"])[order]
+        by_node = np.argsort(node)
+        node, copies, own = node[by_node], copies[by_node], own[by_node]
+        x, cells = matrix(table["embedding"])[by_node], matrix(table["cells"])[by_node]
         nth, low, high = (table[c][0].as_py() for c in ("table", "low", "high"))
         x /= np.linalg.norm(x, axis=1, keepdims=True)
         shadow = (x @ directions).astype(np.float32)
         links, label = np.zeros(len(x), np.int64), np.arange(len(x))
         right = np.nonzero(own == high)[0]
+        order = np.argsort(shadow[right].T, axis=1)
+        ranked = np.take_along_axis(shadow[right].T, order, axis=1)
         for begin in range(0, len(x), 256):
             left = np.arange(begin, min(begin + 256, len(x)))
             left = left[own[left] == low]
             hits = np.zeros((len(left), len(right)), np.int8)
             for p in range(PROJECTIONS):
-                hits += np.abs(shadow[left, p][:, None] - shadow[right, p][None, :]) <= width
+                first = np.searchsorted(ranked[p], shadow[left, p] - width, "left")
+                last = np.searchsorted(ranked[p], shadow[left, p] + width, "right")
+                for hit, begins, ends in zip(hits, first, last):
+                    hit[order[p, begins:ends]] += 1
             candidate = hits >= least_count
             if low == high:
                 candidate &= left[:, None] < right[None, :]
