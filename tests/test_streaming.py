@@ -5,7 +5,8 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
-from tidepool.sources.tables import read_source_events
+from tidepool.sources.lake import Lake
+from tidepool.sources.tables import LAKE_BRONZE, read_source_events
 from tidepool.streaming import events as ev
 from tidepool.streaming import jobs as streams
 
@@ -54,3 +55,17 @@ def test_restart_repeats_nothing(spark, scratch, split_source, job, sql):
     job(spark, _files(split_source), scratch, max_files_per_trigger=2)
     again = job(spark, _files(split_source), scratch, max_files_per_trigger=2)
     assert_same_rows(again, duck(data_dir("sf0.01"), sql))
+
+
+def test_stream_widens_the_synced_table_and_labels_its_batches(spark, scratch, split_source):
+    lake = Lake(spark, scratch)
+    source = read_source_events(spark, data_dir("sf0.01"))
+    lake.replace(LAKE_BRONZE, source.drop("app_version").limit(3))
+    table = streams.stream_bronze_append(spark, _files(split_source), scratch, max_files_per_trigger=2)
+    assert table.columns == source.columns and table.count() == source.count() + 3
+    labels = {path.split("/")[-2].split("-", 2)[2] for path in table.inputFiles() if path.split("/")[-2].count("-") > 1}
+    assert sorted(label.rsplit("-", 1)[1] for label in labels) == ["0", "1", "2"] and not any("None" in label for label in labels)
+    # A batch that is replayed after its rows were committed, also if the table was rewritten since.
+    lake.replace(LAKE_BRONZE, table)
+    assert not any(lake.append_once(LAKE_BRONZE, source, label) for label in labels)
+    assert lake.read(LAKE_BRONZE).count() == source.count() + 3

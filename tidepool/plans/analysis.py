@@ -316,6 +316,19 @@ def fit_cluster_model(table: DataFrame, folder: str, k: int = 5) -> None:
         rows, "position int, feature string, mean double, deviation double, centers array<double>"))
 
 
+def cluster_model_refresh(spark: SparkSession, data_dir: str, as_of: date | str | None = None,
+                          k: int = 5, model_folder: str | None = None) -> DataFrame:
+    """Fit and save the cluster model, and return it as saved: a row per cluster and feature.
+
+    ``assign_with_model`` scores users from it.  If a run fails, the model saved before
+    stays in use.
+    """
+    model_folder = model_folder or f"{checkpoint_root(spark)}/user-cluster-model"
+    fit_cluster_model(_table(spark, data_dir, as_of), model_folder, k)
+    model = read_snapshot(spark, model_folder).select("*", F.posexplode("centers").alias("cluster", "centre"))
+    return model.select("cluster", "feature", "mean", "deviation", "centre")
+
+
 def assign_with_model(table: DataFrame, folder: str) -> DataFrame:
     """(user_id, cluster, distance) of a feature table's users under the newest saved model."""
     model = read_snapshot(table.sparkSession, folder).orderBy("position").collect()

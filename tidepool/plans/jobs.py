@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import features, flatten, growth, metrics
+from tidepool.operators import features, flatten, growth, journeys, metrics, sync
 from tidepool.session import checkpoint_root
 from tidepool.sources.lake import Lake
 from tidepool.sources.tables import (LAKE_FEATURES, LAKE_GOLD, METRICS_SCHEMA, read_accounts,
@@ -149,6 +149,21 @@ def current_date_literal(as_of: date | None):
     return F.lit(as_of) if as_of is not None else F.current_date()
 
 
+# -- journeys --------------------------------------------------------------
+
+def plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.plan_history(gold_frame(spark, data_dir))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases by channel; of repeated or corrected events the latest version counts."""
+    return journeys.purchase_attribution(flatten.gold_events(sync.latest_versions(read_bronze_events(spark, data_dir))))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.weekly_retention(read_bronze_events(spark, data_dir))
+
+
 # -- features --------------------------------------------------------------
 
 def feature_table_frame(spark: SparkSession, data_dir: str,

@@ -9,7 +9,7 @@ either the previous snapshot or the complete new one:
   new one is committed (one commit, never a half-written table).
 * ``append`` writes a folder of its own beside the snapshot, ``v00000001-00000001``
   ..., so existing rows are never rewritten and a stopped append leaves nothing
-  that readers see.
+  that readers see.  ``append_once`` adds a label, by which a repeated append is told.
 * ``add_columns`` widens the table by appending no rows with the wider schema;
   reads merge file schemas, so earlier rows read NULL in new columns.
 
@@ -28,8 +28,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Snapshot number and, for appended rows, the number of the append.
-_FOLDER = re.compile(r"^v(\d{8})(?:-(\d{8}))?$")
+# Snapshot number and, for appended rows, the number and the name of the append.
+_FOLDER = re.compile(r"^v(\d{8})(?:-(\d{8})(?:-([\w-]+))?)?$")
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -39,9 +39,9 @@ def _hadoop(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
-def _folders(spark: SparkSession, folder: str) -> list[tuple[int, int, bool]]:
-    """Snapshot and append number (0 for the snapshot itself) of each folder, and
-    whether its write was committed."""
+def _folders(spark: SparkSession, folder: str) -> list[tuple[int, int, str, bool]]:
+    """Snapshot and append number (0 for the snapshot itself) of each folder, the name
+    of the append or "", and whether its write was committed."""
     fs, base = _hadoop(spark, folder)
     if not fs.exists(base):
         return []
@@ -51,18 +51,18 @@ def _folders(spark: SparkSession, folder: str) -> list[tuple[int, int, bool]]:
         match = _FOLDER.match(status.getPath().getName())
         if match and status.isDirectory():
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            found.append((int(match.group(1)), int(match.group(2) or 0), done))
+            found.append((int(match.group(1)), int(match.group(2) or 0), match.group(3) or "", done))
     return sorted(found)
 
 
 def _next_snapshot(spark: SparkSession, folder: str) -> str:
-    last = max((version for version, _, _ in _folders(spark, folder)), default=0)
+    last = max((version for version, *_ in _folders(spark, folder)), default=0)
     return f"{folder.rstrip('/')}/v{last + 1:08d}"
 
 
 def snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
     """Committed snapshot numbers under ``folder`` (those with ``_SUCCESS``)."""
-    return [version for version, part, done in _folders(spark, folder) if done and not part]
+    return [version for version, part, _, done in _folders(spark, folder) if done and not part]
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> str | None:
@@ -92,7 +92,7 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed snapshot under {folder}")
     current = int(path[-8:])
-    appended = [f"{path}-{part:08d}" for version, part, done in _folders(spark, folder)
+    appended = [f"{path}-{part:08d}{name and '-' + name}" for version, part, name, done in _folders(spark, folder)
                 if version == current and part and done]
     return spark.read.option("mergeSchema", "true").parquet(path, *appended)
 
@@ -167,11 +167,23 @@ class Lake:
         """
         self._append(name, align_to_schema(df, self.schema(name)))
 
-    def _append(self, name: str, df: DataFrame) -> None:
+    def append_once(self, name: str, df: DataFrame, label: str) -> bool:
+        """Like ``append``, unless an append of that label was committed before.
+
+        The label, of letters, digits, ``_`` and ``-``, is part of the folder's name, so
+        rows and label are committed together.  It also counts when later snapshots have
+        replaced the rows.  Returns True when the rows were written.
+        """
+        if any(done and label == known for *_, known, done in _folders(self.spark, self.table_path(name))):
+            return False
+        self._append(name, align_to_schema(df, self.schema(name)), label)
+        return True
+
+    def _append(self, name: str, df: DataFrame, label: str = "") -> None:
         path = self.current_path(name)
-        last = max(part for version, part, _ in _folders(self.spark, self.table_path(name))
+        last = max(part for version, part, *_ in _folders(self.spark, self.table_path(name))
                    if version == int(path[-8:]))
-        df.write.mode("errorifexists").parquet(f"{path}-{last + 1:08d}")
+        df.write.mode("errorifexists").parquet(f"{path}-{last + 1:08d}{label and '-' + label}")
 
     def add_columns(self, name: str, fields: list[T.StructField]) -> None:
         """Widen the table's schema by ``fields``; existing rows read NULL there."""

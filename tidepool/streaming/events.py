@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.functions.numeric import round2
 from tidepool.operators import flatten, metrics
 from tidepool.operators.ordering import late_events, sessionize
+from tidepool.sources.lake import Lake
 from tidepool.sources.tables import SOURCE_EVENTS_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -63,13 +64,24 @@ def run_to_completion(query: StreamingQuery) -> None:
 
 # -- appends ------------------------------------------------------------------
 
-def start_bronze_append(stream: DataFrame, sink_path: str, checkpoint: str,
+def start_bronze_append(stream: DataFrame, lake: Lake, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Copy every row, unchanged, into a Parquet table (file sink, exactly once)."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+    """Append every row, unchanged, to a lake table, which is created or widened if need be.
+
+    Each micro-batch is one append, labelled with the query's id and the batch's number:
+    a batch that is replayed after a failure is not appended again.
+    """
+    if not lake.create_if_missing(table, stream.schema):
+        known = set(lake.schema(table).names)
+        lake.add_columns(table, [field for field in stream.schema if field.name not in known])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        lake.append_once(table, batch, f"{query_id}-{batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(sink_path)
+    return writer.start()
 
 
 def start_gold_events(stream: DataFrame, sink_path: str, checkpoint: str,

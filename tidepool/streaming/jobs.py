@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.sources.lake import read_snapshot, write_snapshot
+from tidepool.sources.lake import Lake, read_snapshot, write_snapshot
+from tidepool.sources.tables import LAKE_BRONZE
 from tidepool.streaming import events as ev
 
 
@@ -21,11 +22,15 @@ def _paths(work_dir: str, name: str) -> tuple[str, str]:
 
 def stream_bronze_append(spark: SparkSession, source_path: str, work_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Copy every source row exactly once into the lake; return the sink table."""
-    sink, checkpoint = _paths(work_dir, "events_rich_bronze_stream")
+    """Append every source row exactly once to the lake's events table; return the table.
+
+    ``work_dir`` is the root of the lake.
+    """
+    lake = Lake(spark, work_dir)
+    _, checkpoint = _paths(work_dir, "events_rich_bronze")
     stream = ev.read_event_stream(spark, source_path, max_files_per_trigger)
-    ev.run_to_completion(ev.start_bronze_append(stream, sink, checkpoint))
-    return spark.read.parquet(sink)
+    ev.run_to_completion(ev.start_bronze_append(stream, lake, LAKE_BRONZE, checkpoint))
+    return lake.read(LAKE_BRONZE)
 
 
 def stream_gold_events(spark: SparkSession, source_path: str, work_dir: str,
