@@ -3,7 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from tidepool.operators import clustering
+from tidepool.plans import analysis, jobs
 
 
 def _z(spark, points):
@@ -90,3 +92,21 @@ def test_worked_pca(spark):
     assert np.allclose(pc1, [0.0, 1.4142, 1.4142], atol=1e-4)
     assert np.allclose(result.explained, [1.0, 0.0], atol=1e-12)
     assert z.select(F.lit(1)).count() == 3
+
+
+def test_saved_model_holds_the_means_of_the_users_it_assigns(spark, scratch):
+    folder = data_dir("sf0.001")
+    rows = analysis.cluster_model_refresh(spark, folder, "2025-07-01", model_folder=scratch).toPandas()
+    table = jobs.feature_table_frame(spark, folder, "2025-07-01")
+    values = table.fillna("", "user_id").toPandas().set_index("user_id").astype(float)
+    centres = rows.pivot(index="cluster", columns="feature", values="centre")[values.columns]
+    scaling = rows.drop_duplicates("feature").set_index("feature").loc[values.columns]
+    assert len(rows) == 5 * len(values.columns) and sorted(centres.index) == [0, 1, 2, 3, 4]
+    np.testing.assert_allclose(scaling["mean"], values.mean(), atol=1e-9)
+    np.testing.assert_allclose(scaling["deviation"], values.std(ddof=0), atol=1e-9)
+    z = ((values - values.mean()) / values.std(ddof=0).replace(0, 1)).to_numpy()
+    nearest = ((z[:, None] - centres.to_numpy()[None]) ** 2).sum(axis=2).argmin(axis=1)
+    for cluster, centre in enumerate(centres.to_numpy()):
+        np.testing.assert_allclose(z[nearest == cluster].mean(axis=0), centre, atol=1e-6)
+    assigned = analysis.assign_with_model(table, scratch).fillna("", "user_id").toPandas().set_index("user_id")["cluster"]
+    assert (assigned.loc[values.index].to_numpy() == nearest).all()
