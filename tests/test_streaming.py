@@ -40,6 +40,7 @@ CASES = [
     (streams.stream_dedup_retries, ev.STREAM_DEDUP_RETRIES_SQL),
     (streams.stream_session_windows, ev.STREAM_SESSION_WINDOWS_SQL),
     (streams.stream_incremental_metrics_refresh, ev.STREAM_INCREMENTAL_METRICS_REFRESH_SQL),
+    (streams.stream_abandoned_carts, ev.STREAM_ABANDONED_CARTS_SQL),
     (streams.late_event_detection, ev.LATE_EVENT_DETECTION_SQL),
 ]
 
@@ -50,7 +51,7 @@ def test_stream_in_batches_equals_batch_answer(spark, scratch, split_source, job
     assert_same_rows(got, duck(data_dir("sf0.01"), sql))
 
 
-@pytest.mark.parametrize("job,sql", CASES[:3] + CASES[-2:], ids=["append", "gold", "hourly", "metrics", "late"])
+@pytest.mark.parametrize("job,sql", CASES[:3] + CASES[-3:], ids=["append", "gold", "hourly", "metrics", "carts", "late"])
 def test_restart_repeats_nothing(spark, scratch, split_source, job, sql):
     job(spark, _files(split_source), scratch, max_files_per_trigger=2)
     again = job(spark, _files(split_source), scratch, max_files_per_trigger=2)

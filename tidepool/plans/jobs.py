@@ -14,10 +14,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import features, flatten, growth, journeys, metrics, sync
+from tidepool.operators import accounts, churn, features, flatten, growth, journeys, metrics, products, sync
 from tidepool.session import checkpoint_root
 from tidepool.sources.lake import Lake
-from tidepool.sources.tables import (LAKE_FEATURES, LAKE_GOLD, METRICS_SCHEMA, read_accounts,
+from tidepool.sources.tables import (LAKE_BRONZE, LAKE_FEATURES, LAKE_GOLD, METRICS_SCHEMA, read_accounts,
                                      read_bronze_events)
 
 
@@ -164,6 +164,28 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.weekly_retention(read_bronze_events(spark, data_dir))
 
 
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product page, the five others that most share its visitors."""
+    return products.similar_products(products.product_visits(gold_frame(spark, data_dir)))
+
+
+def churn_prediction(spark: SparkSession, data_dir: str, as_of: date | str | None = None) -> DataFrame:
+    """Each user's chance to stay away for the 30 days from ``as_of`` (default: today) on."""
+    return churn.churn_prediction(read_bronze_events(spark, data_dir), as_of_date(as_of) or date.today())
+
+
+# -- accounts --------------------------------------------------------------
+
+def account_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_drift_report(read_accounts(spark, data_dir), gold_frame(spark, data_dir))
+
+
+def erase_deleted_accounts(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
+    """Erase users without an account from the lake's events, gold and feature tables; return the events."""
+    accounts.erase_deleted_accounts(lake, read_accounts(spark, data_dir), [LAKE_FEATURES, LAKE_GOLD, LAKE_BRONZE])
+    return lake.read(LAKE_BRONZE)
+
+
 # -- features --------------------------------------------------------------
 
 def feature_table_frame(spark: SparkSession, data_dir: str,

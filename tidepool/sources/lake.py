@@ -118,6 +118,12 @@ class Lake:
     def current_path(self, name: str) -> str | None:
         return current_snapshot(self.spark, self.table_path(name))
 
+    def earlier_versions(self, name: str) -> list[str]:
+        """Folders of the table that a newer snapshot has replaced, unfinished ones included."""
+        base, current = self.table_path(name), self._snapshots(name)[-1]
+        return [f"{base}/v{version:08d}" + (f"-{part:08d}" if part else "") + (f"-{label}" if label else "")
+                for version, part, label, _ in _folders(self.spark, base) if version < current]
+
     # -- catalog ---------------------------------------------------------
     def create_schema(self, schema: str) -> None:
         """Create the namespace folder if it is missing (no-op otherwise)."""

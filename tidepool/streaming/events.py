@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.numeric import round2
-from tidepool.operators import flatten, metrics
+from tidepool.operators import carts, flatten, metrics
 from tidepool.operators.ordering import late_events, sessionize
 from tidepool.sources.lake import Lake
 from tidepool.sources.tables import SOURCE_EVENTS_SCHEMA
@@ -272,6 +272,29 @@ def deduplicated_events(spark: SparkSession, changes_path: str) -> DataFrame:
     return first.select(*[F.col(f"r.{c}").alias(c) for c in SOURCE_EVENTS_SCHEMA.fieldNames()])
 
 
+CART_KEYS = ["user_id", "event_type", "ts", "content"]
+
+
+def start_cart_events(stream: DataFrame, changes_path: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Adds to carts and purchases, each once however often it is sent, kept in the state store.
+
+    All other events share one row without keys, which tells the latest time seen.
+    """
+    content = F.sha2(F.to_json(F.struct("payload", "metadata", "user_attributes")), 256)
+    gold = flatten.gold_events(stream.withColumn("content", content), extra=["content"])
+    gold = gold.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    keys = [F.when(F.col("event_type").isin("add_to_cart", "purchase"), F.col(key)).alias(key) for key in CART_KEYS]
+    aggs = [F.max("payload_value").alias("value"), F.max("ts").alias("latest")]
+    return start_keyed_aggregate(gold, keys, aggs, changes_path, checkpoint, available_now)
+
+
+def abandoned_carts(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Carts left without a purchase, by all events the stream has seen."""
+    seen = latest_per_key(spark, changes_path, CART_KEYS)
+    return carts.abandoned_carts(seen.where("event_type IS NOT NULL"), read_batches(spark, changes_path).agg(F.max("latest")).first()[0])
+
+
 # -- order-dependent jobs over landed rows ---------------------------------------
 
 def start_landing(stream: DataFrame, columns: list[str], sink_path: str, checkpoint: str,
@@ -370,6 +393,9 @@ SELECT id, user_id, event_type, ts, payload, metadata, user_attributes, app_vers
                                user_attributes ORDER BY id) AS rn
   FROM events_rich_source) WHERE rn = 1"""
 
+STREAM_ABANDONED_CARTS_SQL = (f"WITH d AS ({STREAM_DEDUP_RETRIES_SQL}), gold AS ({flatten.gold_sql_over('d')}) "
+                              f"{carts.ABANDONED_CARTS_SQL}")
+
 STREAM_SESSION_WINDOWS_SQL = """
 WITH r AS (SELECT user_id, ts, event_type, LAG(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev
            FROM events_rich_source WHERE user_id IS NOT NULL AND ts IS NOT NULL),

@@ -84,6 +84,21 @@ def stream_dedup_retries(spark: SparkSession, source_path: str, work_dir: str,
     return ev.deduplicated_events(spark, changes)
 
 
+def stream_abandoned_carts(spark: SparkSession, source_path: str, work_dir: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Filled carts that no purchase has followed within a day, so that users can be reminded.
+
+    Every run publishes the report anew as one snapshot.  A cart that late rows have
+    changed is corrected in it, and one that was bought after all is gone.
+    """
+    changes, checkpoint = _paths(work_dir, "cart_changes")
+    published, _ = _paths(work_dir, "abandoned_carts")
+    stream = ev.read_event_stream(spark, source_path, max_files_per_trigger)
+    ev.run_to_completion(ev.start_cart_events(stream, changes, checkpoint))
+    write_snapshot(spark, published, ev.abandoned_carts(spark, changes))
+    return read_snapshot(spark, published)
+
+
 def stream_session_windows(spark: SparkSession, source_path: str, work_dir: str,
                            max_files_per_trigger: int | None = None,
                            gap_minutes: int = 30) -> DataFrame:
