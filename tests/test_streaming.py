@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
 from tidepool.sources.lake import Lake
@@ -70,3 +71,18 @@ def test_stream_widens_the_synced_table_and_labels_its_batches(spark, scratch, s
     lake.replace(LAKE_BRONZE, table)
     assert not any(lake.append_once(LAKE_BRONZE, source, label) for label in labels)
     assert lake.read(LAKE_BRONZE).count() == source.count() + 3
+
+
+def test_rows_of_one_batch_stay_spread_over_tasks(spark, scratch):
+    for rows in (90, 100):  # The second attempt repeats the batch and replaces the first.
+        spark.range(0, rows, 1, 5).write.parquet(ev.attempt_path(scratch, 0))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": str(1 << 27)}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = ev.read_batches(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 5 and sum(row["count"] for row in found) == 100

@@ -105,12 +105,14 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Rows written under ``path``, taking only the newest attempt of each batch.
 
     A batch replayed after a failure writes again to a new attempt folder;
-    both attempts hold the same rows, and readers use one of them.
+    both attempts hold the same rows, and readers use one of them.  The short list
+    of attempts goes to the rows: a batch may be the whole table, too much for the
+    one task that would get all rows of an attempt in a shuffle.
     """
     rows = spark.read.parquet(path)
     newest = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(
         F.max("attempt").alias("attempt"))
-    return rows.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows.join(F.broadcast(newest), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def _write_changes(changes_path: str):
