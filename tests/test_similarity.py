@@ -121,3 +121,33 @@ def test_cells_of_equal_vectors_and_two_tables(spark):
     assert len(got) == 4 * 29
     for user, rows in got.groupby("query_id"):
         assert np.allclose(rows.sort_values("rank").distance, truth[user], atol=1e-9)
+
+
+def test_feature_ranges_rule_out_cells_that_planes_and_radii_leave():
+    # Users with a few flags each and one measure: a neighbour mostly has the same flags.
+    rng = np.random.default_rng(10)
+    points = np.column_stack([*[2.0 * rng.integers(0, 2, 3000) for _ in range(5)], rng.normal(scale=3, size=3000)])
+    centers = similarity.spread_centers(points[::5], 16)
+    to_center = np.sqrt(((points[:, None] - centers[None]) ** 2).sum(axis=2))
+    cell, cells = to_center.argmin(axis=1), np.arange(len(centers))
+    radii = np.array([to_center[cell == c, c].max(initial=-np.inf) for c in cells])
+    ranges = (np.array([points[cell == c].min(axis=0, initial=np.inf) for c in cells]),
+              np.array([points[cell == c].max(axis=0, initial=-np.inf) for c in cells]))
+    distance = np.sqrt(((points[:300, None] - points[None]) ** 2).sum(axis=2))
+    reach = np.sort(distance, axis=1)[:, 5]
+    loose = similarity.cells_in_reach(points[:300], cell[:300], reach, centers, radii)
+    found = similarity.cells_in_reach(points[:300], cell[:300], reach, centers, radii, ranges)
+    assert found.sum() < 0.7 * loose.sum() and found.sum() < 0.02 * found.size
+    query, near = np.nonzero(distance <= reach[:, None])
+    assert (found[query, cell[near]] | (cell[near] == cell[query])).all()
+
+
+def test_queries_of_a_cell_come_in_blocks(spark):
+    rng = np.random.default_rng(11)
+    points = rng.normal(size=(300, 3)).round(1).tolist()
+    z = _z(spark, points)
+    got = similarity.exact_knn(z, z, 4, block_rows=3).toPandas()
+    truth = _brute(points, [f"u{i:03d}" for i in range(300)], 4)
+    assert len(got) == 4 * 300
+    for user, rows in got.groupby("query_id"):
+        assert np.allclose(rows.sort_values("rank").distance, truth[user], atol=1e-9)
