@@ -150,6 +150,17 @@ def test_similar_documents_equal_brute_force(spark):
     assert similar_texts.similar_documents(docs_of(spark, [])).count() == 0
 
 
+def test_shared_passage_counts_once(spark, monkeypatch):
+    """However long a passage is, its shingles meet in one row per document that has it."""
+    passage = " ".join(f"shared{i}" for i in range(200))
+    rows = [(d, " ".join(f"own{d}x{i}" for i in range(40)) + " " + passage) for d in range(4)]
+    tables, store = {}, similar_texts.stored
+    monkeypatch.setattr(similar_texts, "stored", lambda df, name: tables.setdefault(name, store(df, name)))
+    found = similar_texts.similar_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(d, d) for d in range(4)}
+    assert tables["passage-groups"].count() == 4
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(50)] + [(7, 7), (300, 200), (200, 300)]
     rows = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()

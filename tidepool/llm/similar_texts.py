@@ -7,7 +7,8 @@ result is exact.
 
 Only a document's rarest tokens go into the matrix.  Two documents whose sets overlap
 enough must share some of those, whatever the order of tokens; counting them as rare
-or common only saves work.
+or common only saves work.  Tokens that the same documents hold, such as those of a
+passage that many quote, stand in the matrix as one, with their number.
 """
 
 from __future__ import annotations
@@ -182,23 +183,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     nodes = signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node"))
     tokens = (signed.join(nodes.select("node"), F.col("doc_id") == F.col("node"))
               .select("node", F.posexplode("tokens").alias("at", "token")))
-    # Tokens of one document alone link it with nothing.
-    several = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    tokens = stored(tokens.join(several, "token"), "shared-tokens")
+    # Tokens of one document alone link it with nothing.  Those with the same holders become
+    # one passage; should a digest repeat, holders of either only seem to share more.
+    holders = F.xxhash64(F.bit_xor(F.xxhash64("node")), F.min("node"), F.count("*"))
+    several = tokens.groupBy("token").agg(F.count("*").alias("n"), holders.alias("passage")).where("n > 1")
+    passages = stored(tokens.join(several, "token").groupBy("node", "passage").agg(
+        F.min("at").alias("at"), F.count("*").alias("length"), F.sum("n").alias("n")), "shared-passages")
 
     # Groups: each document joins the most typical one among the holders of most of its
     # tokens, if the two are similar.  The more documents share its tokens, the more
     # typical it is, so that near copies of one text meet at the text itself.
     sizes = signed.select(F.col("doc_id").alias("node"), "n_shingles", "shared")
-    typical = tokens.groupBy("node").agg(F.sum("n").alias("n")).join(sizes, "node").select(
+    typical = passages.groupBy("node").agg(F.sum("n").alias("n")).join(sizes, "node").select(
         "node", "n_shingles", "shared", (F.col("n") / F.col("n_shingles")).alias("typical"))
-    tokens = stored(tokens.drop("n").join(typical, "node"), "typical-tokens")
-    leaders = tokens.groupBy("token").agg(F.max(F.struct("typical", -F.col("node"), "n_shingles", "shared")).alias("leader"))
-    leaders = leaders.select("token", (-F.col("leader.col2")).alias("group"), F.col("leader.n_shingles").alias("group_size"),
+    passages = stored(passages.drop("n").join(typical, "node"), "typical-passages")
+    leaders = passages.groupBy("passage").agg(F.max(F.struct("typical", -F.col("node"), "n_shingles", "shared")).alias("leader"))
+    leaders = leaders.select("passage", (-F.col("leader.col2")).alias("group"), F.col("leader.n_shingles").alias("group_size"),
                              F.col("leader.shared").alias("group_shared"))
-    tokens = tokens.drop("typical")
-    best = (tokens.join(leaders, "token").where("node <> `group`").where(_sizes_fit("n_shingles", "group_size", "group_size", percent))
-            .groupBy("node", "group").agg(F.count("*").alias("n"), F.first("n_shingles").alias("n_shingles"),
+    passages = passages.drop("typical")
+    best = (passages.join(leaders, "passage").where("node <> `group`").where(_sizes_fit("n_shingles", "group_size", "group_size", percent))
+            .groupBy("node", "group").agg(F.sum("length").alias("n"), F.first("n_shingles").alias("n_shingles"),
                                           F.least(F.first("shared"), F.first("group_shared")).alias("least"))
             .where("n >= least")
             .groupBy("node", "n_shingles").agg(F.max_by("group", F.struct("n", -F.col("group"))).alias("group")))
@@ -207,21 +211,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     links = stored(_similar_in_groups(docs, asked, best, words, percent, every_link=True), "similar-pairs")
     grouped = connected_components(links)
 
-    # The matrix of tokens and groups, as far as groups share tokens.
+    # The matrix of passages and groups, as far as groups share them.
     sizes = grouped.groupBy("component").count().select(F.col("component").alias("group"), F.col("count").alias("members"))
-    placed = (tokens.join(grouped, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    placed = (passages.join(grouped, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
               .join(sizes, "group", "left").withColumn("members", F.coalesce("members", F.lit(1))))
-    placed = stored(placed, "grouped-tokens")
-    matrix = placed.groupBy("token", "group").agg(
+    placed = stored(placed, "grouped-passages")
+    matrix = placed.groupBy("passage", "group").agg(
         F.min("shared").alias("group_shared"), F.first("members").alias("members"),
         F.min("n_shingles").alias("least_size"), F.max("n_shingles").alias("largest_size"), F.min("at").alias("first_at"))
-    several = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
-    matrix = stored(matrix.join(several, "token"), "token-groups")
-    theirs = matrix.select("token", F.col("group").alias("other"), F.col("members").alias("others"), "group_shared", "least_size", "largest_size", "first_at")
+    several = matrix.groupBy("passage").agg(F.count("*").alias("groups")).where("groups > 1").select("passage")
+    matrix = stored(matrix.join(several, "passage"), "passage-groups")
+    theirs = matrix.select("passage", F.col("group").alias("other"), F.col("members").alias("others"), "group_shared", "least_size", "largest_size", "first_at")
     # Members of the smaller group ask the larger one.
     smaller = F.struct("members", "group") < F.struct(F.col("others").alias("members"), F.col("other").alias("group"))
-    asked = (placed.join(theirs, "token").where(smaller & _can_be_similar(percent))
-             .groupBy("node", "other").agg(F.count("*").alias("n"), F.least(F.min("shared"), F.min("group_shared")).alias("least"))
+    asked = (placed.join(theirs, "passage").where(smaller & _can_be_similar(percent))
+             .groupBy("node", "other").agg(F.sum("length").alias("n"), F.least(F.min("shared"), F.min("group_shared")).alias("least"))
              .where("n >= least").select(F.col("node").alias("query"), F.col("other").alias("group")))
     asked = stored(asked, "open-groups")
     opened = (placed.select("node", "n_shingles", "group").distinct()
