@@ -74,7 +74,9 @@ class Pieces:
         """Whether merging the joined text of two pieces gives them back; ``left`` may be empty."""
         found = self._fits.get((left, right))
         if found is None:
-            found = self._fits[left, right] = self.merged(left + right) == ([left, right] if left else [right])
+            # Two that make a piece together would have been merged.
+            found = self._fits[left, right] = (not left or left + right not in self.score) and (
+                self.merged(left + right) == ([left, right] if left else [right]))
         return found
 
     def shorter(self, piece: str) -> str | None:
@@ -86,27 +88,34 @@ class Pieces:
 
     def split(self, word: str) -> list[str]:
         """The pieces that merging the whole word gives; unknown characters stand alone."""
-        longest: list[str] = list(word)
-        for end, piece in self.automaton.iter(word[::-1]):
-            start = len(word) - 1 - end
-            if len(piece) > len(longest[start]):
-                longest[start] = piece
-        failed = bytearray(len(word) // 8 + 1)
-        found, at, piece = [], 0, longest[0]
-        while at < len(word):
+        # The automaton reads backwards and tells the longest piece that begins at a place first.
+        backwards = word[::-1]
+        longest: list[str] = list(backwards)
+        told = -1
+        for end, piece in self.automaton.iter(backwards):
+            if end != told:
+                longest[end] = piece
+                told = end
+        longest.reverse()
+        failed = bytearray(len(word) + 1)
+        known_fits, known_shorter = self._fits.get, self._shorter.get
+        found, at, last, piece = [], 0, "", longest[0]
+        while True:
             end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and self.fits(found[-1] if found else "", piece):
-                found.append(piece)
-                at = end
-                piece = longest[at] if at < len(word) else ""
-                continue
-            piece = self.shorter(piece)
+            if not failed[end]:
+                fits = known_fits((last, piece))
+                if self.fits(last, piece) if fits is None else fits:
+                    found.append(piece)
+                    if end == len(word):
+                        return found
+                    at, last, piece = end, piece, longest[end]
+                    continue
+            piece = known_shorter(piece) or self.shorter(piece)
             while piece is None:
-                failed[at >> 3] |= 1 << (at & 7)
-                last = found.pop()
+                failed[at] = 1
                 at -= len(last)
-                piece = self.shorter(last)
-        return found
+                piece = self.shorter(found.pop())
+                last = found[-1] if found else ""
 
     def learn(self, words: set[str]) -> dict[str, list[int]]:
         """Ids by word for at least these words; they are remembered for later calls."""
