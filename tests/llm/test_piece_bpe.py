@@ -45,3 +45,22 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     found = piece_bpe.decode_ids(spark.createDataFrame([*rows, (-1, None)], "doc_id long, ids array<int>"), MODEL)
     text = {r.doc_id: r.text for r in found.collect()}
     assert text[-1] == "" and all(text[i] == library.decode(ids) for i, ids in rows)
+
+
+def test_border_of_two_pieces_is_decided_from_their_own_merges():
+    """Two pieces stay apart just when merging the joined text anew gives them back."""
+    with open(MODEL, "rb") as f:
+        pieces = piece_bpe.Pieces(f.read())
+
+    def merged(text):
+        parts = list(text)
+        while pairs := [(-pieces.score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in pieces.score]:
+            at = min(pairs)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    rng, known = random.Random(7), sorted(pieces.id_of)
+    pairs = [(rng.choice(known), rng.choice(known)) for _ in range(3000)] + [(p[:i], p[i:]) for p in known[::200] for i in range(1, len(p))]
+    assert {pair: pieces.fits(*pair) for pair in pairs} == {pair: merged("".join(pair)) == list(pair) for pair in pairs}
+    # What a piece merges through is found once, not for each neighbour.
+    assert len(pieces._stages) <= len({piece for pair in pairs for piece in pair})

@@ -13,6 +13,7 @@ import codecs
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, groupby
+from math import inf
 
 import ahocorasick
 import pyarrow as pa
@@ -58,27 +59,53 @@ class Pieces:
         self.words = regex.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
         self._shorter: dict[str, str | None] = {}
         self._fits: dict[tuple[str, str], bool] = {}
+        self._stages: dict[str, list[tuple[str, str, float]] | None] = {}
         self.known: dict[str, list[int]] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """Short ``text`` after merging neighbours, best score first and leftmost among equals."""
-        parts = list(text)
-        while True:
-            pairs = [(-self.score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]
-            if not pairs:
-                return parts
-            at = min(pairs)[1]
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    def stages(self, text: str) -> list[tuple[str, str, float]] | None:
+        """First part, last part and score of the next merge, from characters to the whole of ``text``.
+
+        Neighbours merge best score first and leftmost among equals.  None if that
+        doesn't give the whole text.
+        """
+        if text not in self._stages:
+            parts, found = list(text), []
+            while True:
+                pairs = [(-self.score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]
+                cost, at = min(pairs, default=(inf, 0))
+                found.append((parts[0], parts[-1], -cost))
+                if not pairs:
+                    break
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            self._stages[text] = found if len(parts) == 1 else None
+        return self._stages[text]
 
     def fits(self, left: str, right: str) -> bool:
         """Whether merging the joined text of two pieces gives them back; ``left`` may be empty."""
         found = self._fits.get((left, right))
         if found is None:
-            # Two that make a piece together would have been merged.
-            found = self._fits[left, right] = (not left or left + right not in self.score) and (
-                self.merged(left + right) == ([left, right] if left else [right]))
+            found = self._fits[left, right] = self._stay_apart(left, right)
         return found
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Both sides merge by themselves until a merge across their border comes first."""
+        ours, theirs = self.stages(left) if left else [], self.stages(right)
+        if not left or ours is None or theirs is None:
+            return ours is not None and theirs is not None
+        i = j = 0
+        while True:
+            _, end, next_left = ours[i]
+            start, _, next_right = theirs[j]
+            across = self.score.get(end + start, -inf)
+            if across > next_left and across >= next_right:
+                return False
+            if next_left == next_right == -inf:
+                return True
+            if next_left >= next_right:
+                i += 1
+            else:
+                j += 1
+
     def shorter(self, piece: str) -> str | None:
         """The next shorter piece that ``piece`` begins with; at least its first character."""
         if piece not in self._shorter:
