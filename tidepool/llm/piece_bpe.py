@@ -169,8 +169,7 @@ class Pieces:
             if is_byte:
                 parts.append(b"".join(self.bytes_of[i] for i in run).decode("utf-8", "each-byte"))
                 continue
-            for shown in (self.shown[i] for i in run):
-                parts.append(shown)
+            parts.extend(map(self.shown.__getitem__, run))
         first = next((i for i, part in enumerate(parts) if part), None)
         if first is not None and ids and self.shown.get(ids[first], "").startswith(" ") and ids[first] != self.unknown:
             parts[first] = parts[first][1:]
