@@ -37,6 +37,23 @@ def test_field_rules(spark):
                      "/a", None, None, None, None, None]
 
 
+def test_text_after_the_object_is_malformed(spark):
+    texts = ['{"page":"/a"}]', '{"page":"/a"},0', '{"page":"/a"},null', '{"page":"/a"}']
+    out = flatten.flatten_payload(_payloads(spark, texts)).orderBy("id").collect()
+    assert [r["payload_page"] for r in out] == [None, None, None, "/a"]
+
+
+def test_repeats_inside_a_value_leave_the_other_fields(spark):
+    out = flatten.flatten_payload(_payloads(spark, ['{"page":{"b":1,"b":2},"duration_ms":7}'])).first()
+    assert (out["payload_page"], out["payload_duration_ms"]) == ('{"b":1,"b":2}', 7)
+
+
+def test_only_wanted_fields_are_looked_up(spark, capsys):
+    flatten.flatten_payload(_payloads(spark, ['{"page":"/a"}'])).select("payload_duration_ms").explain()
+    plan = capsys.readouterr().out
+    assert "$[0].duration_ms" in plan and "$[0].page" not in plan
+
+
 def test_values_are_kept_as_written(spark):
     cases = {
         '{"page":null,"page":"/b"}': None, '{"page":"/b","page":null}': "/b", '{"page":"null","page":1}': "null",

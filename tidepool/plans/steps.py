@@ -27,8 +27,8 @@ def json_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id`` and the text of all 17 JSON fields before any cast (first value
     of a repeated key; NULL unless the column is a well-formed object)."""
     bronze = read_bronze_events(spark, data_dir)
-    parsed = flatten._parsed(bronze, JSON_COLUMNS, ["id"])
-    return parsed.select("id", *[field_text(F.col(c), k, c, as_written=True).alias(f"{c}_{k}")
+    parsed = flatten.parsed_fields(bronze, JSON_COLUMNS, ["id"])
+    return parsed.select("id", *[field_text(c, k, as_written=True).alias(f"{c}_{k}")
                                  for c, fields in JSON_COLUMNS.items() for k, _ in fields])
 
 
