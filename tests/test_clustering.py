@@ -68,6 +68,14 @@ def test_fewer_distinct_users_than_clusters(spark):
     assert fitted.cost == 0
 
 
+def test_equally_near_centres_share_no_user():
+    x = np.array([[0.0, 0.0], [1.0, 0.0], [4.0, 4.0]])
+    runs = [np.array([[0.0, 0.0], [2.0, 0.0], [0.0, 0.0]]), np.array([[4.0, 4.0]])]
+    belongs, d2 = clustering._nearest(x, runs)
+    assert belongs.astype(int).tolist() == [[1, 1, 0], [0, 0, 1], [0, 0, 0], [1, 1, 1]]
+    assert d2.tolist() == [[0.0, 1.0, 20.0], [32.0, 25.0, 0.0]]
+
+
 def test_pca_matches_eigh_up_to_sign(spark):
     rng = np.random.default_rng(2)
     pts = rng.normal(size=(200, 5)) @ rng.normal(size=(5, 5))
